@@ -219,15 +219,11 @@ def load_model_config(configs: DataFrame) -> DataFrame:
         "cat_params: array<struct<col: string, categories: array<bigint>>>, "
         "cols_log: array<string>, feature_order: array<string>, negative_slope: double>"
     )
-    parsed = configs.select("model_id", F.from_json("config_json", cfg_schema).alias("c"))
-    # Keys of a JSON object in their written order, for configs without feature_order.
-    key_order = F.transform(
-        F.regexp_extract_all(
-            F.regexp_extract(F.col("config_json"), r'"scale_params"\s*:\s*\{([^}]*)\}', 1),
-            F.lit(r'"([^"]+)"\s*:'),
-            1,
-        ),
-        lambda k: k,
+    # Keys of the scale_params object in their written order, for configs without feature_order.
+    key_order = F.regexp_extract_all(
+        F.regexp_extract(F.col("config_json"), r'"scale_params"\s*:\s*\{([^}]*)\}', 1),
+        F.lit(r'"([^"]+)"\s*:'),
+        1,
     )
     parsed = configs.select("model_id", F.from_json("config_json", cfg_schema).alias("c"), key_order.alias("_keys"))
     order = F.coalesce(F.col("c.feature_order"), F.col("_keys"))
@@ -249,7 +245,7 @@ def load_model_config(configs: DataFrame) -> DataFrame:
         )
     )
     match = F.filter(indicator_names, lambda s: s["name"] == F.col("feature"))
-    src = F.coalesce(match[0]["col"], F.col("feature"))
+    src = F.coalesce(F.get(match, 0)["col"], F.col("feature"))
     return entries.select(
         "model_id",
         "feature",
@@ -257,7 +253,7 @@ def load_model_config(configs: DataFrame) -> DataFrame:
         F.col("pair")[0].alias("min_value"),
         F.col("pair")[1].alias("value_range"),
         src.alias("source_column"),
-        match[0]["cat"].alias("category"),
+        F.get(match, 0)["cat"].alias("category"),
         F.coalesce(F.array_contains(F.col("c.cols_log"), src), F.lit(False)).alias("is_log"),
         F.coalesce(F.col("c.negative_slope"), F.lit(0.01)).alias("negative_slope"),
     )

@@ -64,6 +64,25 @@ def validation_rules(columns: list[str]) -> Column:
     )
 
 
+def validation_rules_where_present(present: Column) -> Column:
+    """Like ``validation_rules`` but a column is checked only where ``present`` (an array of
+    column names, e.g. the columns a CSV file's header carries) lists it."""
+
+    def only(c: str, cond: Column) -> Column:
+        return F.array_contains(present, F.lit(c)) & F.coalesce(cond, F.lit(False))
+
+    nulls = [only(c, missing(c) if c in S.DOUBLE_DATA_COLUMNS else F.col(c).isNull()) for c in S.CHECKED_COLUMNS]
+    codes = [only(c, F.col(c).isNotNull() & ~F.col(c).isin(*d)) for c, d in S.CODE_DOMAINS.items()]
+    negs = [only(c, F.col(c) < 0) for c in S.NON_NEGATIVE_COLUMNS]
+    return F.array_compact(
+        F.array(
+            F.when(_any(codes), F.lit("bad_code")),
+            F.when(_any(negs), F.lit("negative_value")),
+            F.when(_any(nulls), F.lit("null_value")),
+        )
+    )
+
+
 def with_rules(df: DataFrame) -> DataFrame:
     return df.withColumn("rules", validation_rules(df.columns))
 
