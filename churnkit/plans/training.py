@@ -113,7 +113,12 @@ def prepared(train: DataFrame, others: DataFrame, state: FeatureState, roles: st
 
 
 def prepare_split(split_df: DataFrame, train_name: str = "train") -> tuple[DataFrame, FeatureState]:
-    """Fit the state on ``train_name`` rows only, and scale every row with it."""
+    """Fit the state on ``train_name`` rows only, and scale every row with it.
+
+    The split is written to the checkpoint folder first, so the fitting passes
+    and the scaling read it instead of recomputing the split's lineage.
+    """
+    split_df = materialize(split_df, split_df.sparkSession, "split")
     state = fit_state(split_df.filter(F.col("split") == train_name))
     return apply_state(split_df, state, keep=[S.RECORD_KEY, S.LABEL, "split"]), state
 
