@@ -82,3 +82,51 @@ def fit_feature_state(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = output_dir or fresh_dir(spark, "feature-state")
     table.write.parquet(out)
     return spark.read.parquet(out)
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------
+_CURRENT = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS _rn "
+    "FROM churn_records) WHERE _rn = 1"
+)
+
+
+def _sql_log1p(c: str) -> str:
+    return f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) AND {c} > -1 THEN ln(1 + CAST({c} AS DOUBLE)) END"
+
+
+def _sql_feature(c: str) -> str:
+    if c in S.LOG_COLUMNS:
+        return _sql_log1p(c)
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+LOG_TRANSFORM_SQL = f"SELECT record_id, {', '.join(f'{_sql_log1p(c)} AS {c}' for c in S.LOG_COLUMNS)} FROM ({_CURRENT})"
+
+FIT_CATEGORIES_SQL = (
+    "WITH v AS ("
+    + " UNION ALL ".join(
+        f"SELECT DISTINCT '{c}' AS column_name, CAST({c} AS BIGINT) AS category FROM ({_CURRENT}) WHERE churn IS NOT NULL AND {c} IS NOT NULL"
+        for c in S.CATEGORICAL_COLUMNS
+    )
+    + "), r AS (SELECT column_name, category, CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INTEGER) AS position, "
+    + "count(*) OVER (PARTITION BY column_name) AS n FROM v) "
+    + "SELECT column_name, position, category, (position > 0 OR n = 1) AS kept FROM r"
+)
+
+MINMAX_FIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i} AS position, min(v) AS min_value, max(v) - min(v) AS value_range "
+    f"FROM (SELECT {_sql_feature(c)} AS v FROM ({_CURRENT}) WHERE churn IS NOT NULL)"
+    for i, c in enumerate(S.NUMERIC_FEATURES)
+)
+
+MINMAX_TRANSFORM_SQL = (
+    f"WITH cur AS ({_CURRENT}), fit AS (SELECT "
+    + ", ".join(f"min({_sql_feature(c)}) AS {c}_min, max({_sql_feature(c)}) - min({_sql_feature(c)}) AS {c}_rng" for c in S.NUMERIC_FEATURES)
+    + " FROM cur WHERE churn IS NOT NULL) SELECT record_id, "
+    + ", ".join(
+        f"CASE WHEN {_sql_feature(c)} IS NULL THEN NULL WHEN {c}_rng = 0 THEN 0.0 ELSE ({_sql_feature(c)} - {c}_min) / {c}_rng END AS {c}"
+        for c in S.NUMERIC_FEATURES
+    )
+    + " FROM cur, fit"
+)

@@ -112,3 +112,139 @@ def drop_redundant(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = records.current_records(_records(spark, tables_dir))
     feats = [c for c in S.INPUT_COLUMNS if c in cur.columns]
     return cur.select(S.RECORD_KEY, *feats, F.col(S.LABEL).alias("label"))
+
+
+# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests --------------
+def _sql_value(c: str) -> str:
+    """The column's value as DOUBLE, NULL when NULL or NaN."""
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _sql_text(c: str) -> str:
+    t = S.RECORD_SCHEMA[c].dataType.simpleString()
+    if t == "double":
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+def _sql_rules() -> str:
+    nulls = " OR ".join([f"{c} IS NULL" for c in S.CHECKED_COLUMNS] + [f"isnan({c})" for c in S.CHECKED_COLUMNS if c in S.DOUBLE_DATA_COLUMNS])
+    codes = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(str(v) for v in d)}))" for c, d in S.CODE_DOMAINS.items())
+    negs = " OR ".join(f"coalesce({c} < 0, false)" for c in S.NON_NEGATIVE_COLUMNS)
+    return (
+        f"list_filter([CASE WHEN {codes} THEN 'bad_code' END, CASE WHEN {negs} THEN 'negative_value' END, "
+        f"CASE WHEN {nulls} THEN 'null_value' END], lambda x: x IS NOT NULL)"
+    )
+
+
+CURRENT_RECORDS_SQL = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS _rn "
+    "FROM churn_records) WHERE _rn = 1"
+)
+
+UPSERT_RECORDS_SQL = f"SELECT {', '.join(S.RECORD_COLUMNS)} FROM ({CURRENT_RECORDS_SQL})"
+
+DROP_REDUNDANT_SQL = f"SELECT record_id, {', '.join(S.INPUT_COLUMNS)}, churn AS label FROM ({CURRENT_RECORDS_SQL})"
+
+VALIDATE_RECORDS_SQL = (
+    f"SELECT DISTINCT record_id, loaded_at, rules FROM (SELECT record_id, loaded_at, {_sql_rules()} AS rules FROM churn_records) "
+    "WHERE len(rules) > 0"
+)
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_RECORDS_SQL}),
+r AS (SELECT unnest(['null_value', 'bad_code', 'negative_value', 'any']) AS rule)
+SELECT r.rule,
+       CAST(count(v.record_id) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT v.record_id) AS BIGINT) AS n_records
+FROM r LEFT JOIN v ON r.rule = 'any' OR list_contains(v.rules, r.rule)
+GROUP BY r.rule
+"""
+
+MERGE_LATE_LABELS_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL}),
+dec AS (SELECT record_id, arg_max(churn, decided_at) AS o_churn, max(decided_at) AS o_at
+        FROM churn_outcomes WHERE churn IS NOT NULL GROUP BY record_id)
+SELECT cur.record_id,
+       coalesce(cur.churn, dec.o_churn) AS churn,
+       CASE WHEN cur.churn IS NOT NULL THEN 'snapshot' WHEN dec.o_churn IS NOT NULL THEN 'outcome' END AS label_source,
+       CASE WHEN cur.churn IS NULL THEN dec.o_at END AS decided_at
+FROM cur LEFT JOIN dec ON cur.record_id = dec.record_id
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH m AS ({MERGE_LATE_LABELS_SQL}), cur AS ({CURRENT_RECORDS_SQL})
+SELECT cur.snapshot_month,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE m.label_source = 'snapshot') AS n_snapshot,
+       count(*) FILTER (WHERE m.label_source = 'outcome') AS n_outcome,
+       count(*) FILTER (WHERE m.churn IS NULL) AS n_unlabelled,
+       count(*) FILTER (WHERE m.churn = 1) AS n_churn
+FROM m JOIN cur ON m.record_id = cur.record_id
+GROUP BY cur.snapshot_month
+"""
+
+PROFILE_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count({_sql_text(f.name)}) AS non_null, count(*) AS n_rows FROM churn_records"
+    for i, f in enumerate(S.RECORD_SCHEMA.fields)
+)
+
+PROFILE_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(DISTINCT {_sql_text(f.name)}) AS n_distinct FROM churn_records"
+    for f in S.RECORD_SCHEMA.fields
+)
+
+PROFILE_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v) AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, "
+    f"min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT {_sql_value(c)} AS v FROM churn_records)"
+    for c in S.DATA_COLUMNS
+)
+
+OUTLIER_FENCES_SQL = (
+    "WITH q AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(DISTINCT v) AS nd, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 "
+        f"FROM (SELECT {_sql_value(c)} AS v FROM churn_records)"
+        for c in S.DATA_COLUMNS
+    )
+    + "), f AS (SELECT column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q WHERE nd > 2), "
+    + "c AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_sql_value(c)} AS v FROM churn_records" for c in S.DATA_COLUMNS)
+    + ") SELECT f.column_name, f.q1, f.q3, f.lower, f.upper, "
+    + "CAST(count(*) FILTER (WHERE c.v < f.lower OR c.v > f.upper) AS BIGINT) AS n_outliers "
+    + "FROM f JOIN c ON f.column_name = c.column_name GROUP BY f.column_name, f.q1, f.q3, f.lower, f.upper"
+)
+
+OUTLIER_SUMMARY_SQL = (
+    f"SELECT column_name, n_outliers, round(lower, 3) AS lower, round(upper, 3) AS upper, "
+    f"round(100.0 * n_outliers / (SELECT count(*) FROM churn_records), 2) AS pct FROM ({OUTLIER_FENCES_SQL}) WHERE n_outliers > 0"
+)
+
+OUTLIER_ROWS_SQL = (
+    "WITH f AS ("
+    + OUTLIER_FENCES_SQL
+    + "), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT record_id, loaded_at, '{c}' AS column_name, {_sql_value(c)} AS value FROM churn_records" for c in S.DATA_COLUMNS
+    )
+    + ") SELECT DISTINCT c.record_id, c.loaded_at, c.column_name, c.value FROM c JOIN f ON c.column_name = f.column_name "
+    + "WHERE c.value < f.lower OR c.value > f.upper"
+)
+
+DROP_DUPLICATES_SQL = (
+    f"SELECT record_id, loaded_at, subscriber_id, snapshot_month, {', '.join(S.DATA_COLUMNS)} FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY {', '.join(S.DATA_COLUMNS)} ORDER BY record_id, loaded_at) AS _rn "
+    f"FROM churn_records) WHERE _rn = 1"
+)
+
+DUPLICATE_GROUPS_SQL = (
+    f"SELECT {', '.join(S.DATA_COLUMNS)}, count(*) AS n_rows, count(DISTINCT record_id) AS n_record_ids, "
+    f"min(record_id) AS keep_record_id FROM churn_records GROUP BY ALL HAVING count(*) >= 2"
+)
+
+PREVIEW_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY record_id, loaded_at) AS INTEGER) AS row_rank, {', '.join(S.RECORD_COLUMNS)} "
+    f"FROM (SELECT * FROM churn_records ORDER BY record_id, loaded_at LIMIT 20)"
+)

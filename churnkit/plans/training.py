@@ -65,6 +65,32 @@ def lr_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.select("preset_id", F.col("epoch").cast("int").alias("epoch"), rate.alias("learning_rate"), slope.alias("leaky_slope"))
 
 
+# Reference SQL (DuckDB dialect) for the schedule, used by the tests.
+LR_SCHEDULE_SQL = """
+WITH e AS (SELECT *, unnest(range(1, epochs + 1)) AS epoch FROM model_presets),
+r AS (SELECT preset_id, epoch, activation, tie_slope_to_rate, negative_slope,
+             CASE WHEN decay = 'none' OR (CASE WHEN decay = 'before' THEN epoch ELSE epoch - 1 END) < 100 THEN learning_rate
+                  ELSE learning_rate * pow(0.95, (((CASE WHEN decay = 'before' THEN epoch ELSE epoch - 1 END) // 100) * 100 - 1) / 10.0)
+             END AS learning_rate
+      FROM e)
+SELECT preset_id, CAST(epoch AS INTEGER) AS epoch, learning_rate,
+       CASE WHEN activation = 'relu' THEN NULL WHEN tie_slope_to_rate THEN learning_rate ELSE negative_slope END AS leaky_slope
+FROM r
+"""
+
+# Reference SQL (DuckDB dialect) for the shape of every saved network, used by the tests.
+MODEL_SHAPE_SQL = """
+WITH w AS (SELECT model_id, tensor, rows, cols, len(values) AS n, CAST(substr(tensor, 2) AS INTEGER) AS k FROM model_weights),
+m AS (SELECT model_id,
+             CAST(count(*) FILTER (WHERE tensor LIKE 'w%') AS INTEGER) AS n_layers,
+             CAST(sum(n) AS BIGINT) AS n_parameters,
+             list_concat([min(rows) FILTER (WHERE tensor = 'w1')], list(cols ORDER BY k) FILTER (WHERE tensor LIKE 'w%')) AS layer_widths
+      FROM w GROUP BY model_id)
+SELECT m.model_id, m.n_layers, CAST(m.layer_widths AS INTEGER[]) AS layer_widths, m.n_parameters, p.activation
+FROM m LEFT JOIN model_configs c ON m.model_id = c.model_id LEFT JOIN model_presets p ON c.preset_id = p.preset_id
+"""
+
+
 # -- model persistence ----------------------------------------------------------------
 def save_model(spark: SparkSession, path: str, model_id: int, preset_id: int, net: Network, state: FeatureState, history: DataFrame | None = None, extra: dict | None = None) -> None:
     """Write a model as tables: weights, config, preprocessing state, one-row metadata, history."""
