@@ -77,6 +77,10 @@ def load_config(configs: DataFrame, model_id: int) -> tuple[FeatureState, int]:
 def load_network(weights: DataFrame, model_id: int, activation: str, slope: float) -> Network:
     """Assemble a model's tensors; raises when they are missing, misshapen or non-finite."""
     rows = weights.filter(F.col("model_id") == model_id).select("tensor", "rows", "cols", "values").collect()
+    return _network_from_rows(rows, model_id, activation, slope)
+
+
+def _network_from_rows(rows: list, model_id: int, activation: str, slope: float) -> Network:
     tensors = {r["tensor"]: r for r in rows}
     depth = sum(1 for t in tensors if t.startswith("w"))
     ws, bs = [], []
@@ -113,6 +117,25 @@ def load_model(weights: DataFrame, configs: DataFrame, presets: DataFrame, model
     return SavedModel(model_id, net, state, preset_id)
 
 
+def load_models(weights: DataFrame, configs: DataFrame, presets: DataFrame, model_ids: list[int]) -> list[SavedModel]:
+    """Load several models with one read of each model table (three small jobs in all)."""
+    ids = [int(m) for m in model_ids]
+    if not ids:
+        return []
+    w_rows = weights.filter(F.col("model_id").isin(ids)).collect()
+    c_rows = {r["model_id"]: r for r in configs.filter(F.col("model_id").isin(ids)).collect()}
+    p_rows = {r["preset_id"]: r for r in presets.collect()}
+    out = []
+    for m in ids:
+        state = FeatureState.from_config_json(c_rows[m]["config_json"])
+        preset_id = int(c_rows[m]["preset_id"])
+        activation = p_rows[preset_id]["activation"] if preset_id in p_rows else "leaky_relu"
+        tensors = [r for r in w_rows if r["model_id"] == m]
+        net = _network_from_rows(tensors, m, activation, state.negative_slope)
+        out.append(SavedModel(m, net, state, preset_id))
+    return out
+
+
 def flat_parameters(weights: DataFrame) -> DataFrame:
     """(model_id, tensor, idx, value): one row per stored parameter."""
     return weights.select("model_id", "tensor", F.posexplode("values").alias("idx", "value")).withColumn(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators import metrics as M
 from churnkit.operators.features import apply_state, assemble, scaled_feature_columns
-from churnkit.operators.models import SavedModel, load_model, load_presets, validate_models
+from churnkit.operators.models import SavedModel, load_model, load_models, load_presets, validate_models
 from churnkit.operators.records import clean_records, current_records, labelled
 from churnkit.operators.scoring import predicted_class, probability_column, score_raw
 from churnkit.sources import tables
@@ -88,7 +88,9 @@ def valid_models(spark: SparkSession, tables_dir: str) -> list[SavedModel]:
         tables.model_weights(spark, tables_dir), tables.model_configs(spark, tables_dir), tables.model_presets(spark, tables_dir)
     )
     ids = sorted(r["model_id"] for r in checks.filter("valid").select("model_id").collect())
-    return [saved_model(spark, tables_dir, int(m)) for m in ids]
+    return load_models(
+        tables.model_weights(spark, tables_dir), tables.model_configs(spark, tables_dir), tables.model_presets(spark, tables_dir), ids
+    )
 
 
 def score_with_models(df: DataFrame, models: list[SavedModel], keep: list[str]) -> DataFrame:
