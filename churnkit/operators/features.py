@@ -144,6 +144,8 @@ def fit_categories(train: DataFrame, columns: list[str] = S.CATEGORICAL_COLUMNS)
     ``collect_set`` runs map-side first, so only each partition's distinct values
     travel; the vocabulary size is checked against ``MAX_CATEGORIES``.
     """
+    if not columns:
+        return {}
     row = train.agg(
         *[F.slice(F.array_sort(F.collect_set(c)), 1, MAX_CATEGORIES + 1).alias(c) for c in columns]
     ).first()
