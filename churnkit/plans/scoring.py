@@ -186,5 +186,21 @@ def prediction_sink(spark: SparkSession, tables_dir: str, model_id: int = DEFAUL
     return read_predictions(spark, path)
 
 
+def calibration_table(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL, bins: int = 10) -> DataFrame:
+    """Per probability bin of a saved model: rows, mean predicted churn, observed churn rate.
+
+    Labelled clean records are scored and bucketed by floor(p * bins) (p = 1 goes
+    to the top bin); a well-calibrated model has mean_probability close to
+    churn_rate in every bin. One scan and one small aggregation.
+    """
+    scored = _scored_labelled(spark, tables_dir, model_id).filter(F.col("churn_probability").isNotNull())
+    b = F.least(F.floor(F.col("churn_probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("churn_probability").alias("mean_probability"),
+        F.avg(F.col(S.LABEL).cast("double")).alias("churn_rate"),
+    )
+
+
 def load_presets_table(spark, tables_dir):
     return load_presets(tables.model_presets(spark, tables_dir))

@@ -116,6 +116,13 @@ def test_invalid_models_are_named(spark, small_dir):
     assert got[7007] == []
 
 
+def test_calibration_bins_cover_every_scored_row(spark, small_dir):
+    bins = scoring.calibration_table(spark, small_dir).collect()
+    assert sum(r["n_rows"] for r in bins) == scoring.accuracy(spark, small_dir).first()["n_rows"]
+    for r in bins:
+        assert r["bin"] / 10 <= r["mean_probability"] <= (r["bin"] + 1) / 10
+
+
 def test_accuracy_is_finite(spark, small_dir):
     r = scoring.accuracy(spark, small_dir).first()
     assert r["n_rows"] > 0 and 0 <= r["accuracy_pct"] <= 100 and math.isfinite(r["accuracy_pct"])
