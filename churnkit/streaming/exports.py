@@ -25,11 +25,13 @@ def export_batch_writer(base: str):
     from churnkit.operators.records import validation_rules_where_present
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_lines(batch)
-        _write_batch(parsed.filter(F.col("kind") == "rejected").select("file_name", "line_no", "reason"), f"{base}/rejected", batch_id)
-        rows = parsed.filter(F.col("kind") == "row").withColumn("rules", validation_rules_where_present(F.col("present")))
+        # The batch is parsed once and kept while its three outputs are written.
+        parsed = X.parse_lines(batch).persist()
+        _write_batch(X.rejected_of(parsed), f"{base}/rejected", batch_id)
+        rows = X.rows_of(parsed).withColumn("rules", validation_rules_where_present(F.col("present")))
         _write_batch(rows.filter(F.size("rules") > 0).select("file_name", "line_no", "rules"), f"{base}/quarantine", batch_id)
         _write_batch(rows.filter(F.size("rules") == 0).select("file_name", "line_no", *S.DATA_COLUMNS), f"{base}/typed", batch_id)
+        parsed.unpersist()
 
     return write
 
