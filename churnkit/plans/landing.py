@@ -202,6 +202,12 @@ PROFILE_DESCRIBE_SQL = " UNION ALL ".join(
     for c in S.DATA_COLUMNS
 )
 
+PROFILE_REPORT_SQL = (
+    "SELECT s.column_name, s.data_type, s.non_null, d.n_distinct, x.mean, x.std, x.min, x.q25, x.q50, x.q75, x.max "
+    f"FROM ({PROFILE_SCHEMA_SQL}) s JOIN ({PROFILE_DISTINCT_SQL}) d ON s.column_name = d.column_name "
+    f"LEFT JOIN ({PROFILE_DESCRIBE_SQL}) x ON s.column_name = x.column_name"
+)
+
 OUTLIER_FENCES_SQL = (
     "WITH q AS ("
     + " UNION ALL ".join(
