@@ -17,6 +17,7 @@ from churnkit.operators.features import apply_state, assemble, scaled_feature_co
 from churnkit.operators.models import SavedModel, load_model, load_models, load_presets, validate_models
 from churnkit.operators.records import clean_records, current_records, labelled
 from churnkit.operators.scoring import predicted_class, probability_column, score_raw
+from churnkit.functions.columns import present
 from churnkit.sources import tables
 from churnkit.sources.workspace import fresh_dir
 
@@ -202,5 +203,35 @@ def calibration_table(spark: SparkSession, tables_dir: str, model_id: int = DEFA
     )
 
 
+def drift_report(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per snapshot month and model input: current records against the model's training state.
+
+    Every input is scaled with the saved min-max state, so the values the
+    training rows spanned fall in [0, 1]. Per (snapshot_month, feature): rows,
+    rows with a value, the share of those below 0 and above 1 (outside the
+    fitted range) and the mean scaled value, which for an indicator input is
+    the share of rows carrying that category. A month whose shares outside the
+    range grow, or whose indicator rates move, is drifting away from the data
+    the model learned from. One scan; the unpivoted values combine map-side, so
+    a month holding most rows costs one partial row per task.
+    """
+    model = saved_model(spark, tables_dir, model_id)
+    df = _current(spark, tables_dir)
+    feats = scaled_feature_columns(df, model.state)
+    items = [
+        F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"), feats[f].cast("double").alias("x"))
+        for i, f in enumerate(model.state.features())
+    ]
+    long = df.select("snapshot_month", F.inline(F.array(*items)))
+    x = F.when(present(F.col("x")), F.col("x"))
+    return long.groupBy("snapshot_month", "position", "feature").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(x).alias("n_values"),
+        F.avg(F.when(x.isNotNull(), (x < 0).cast("double"))).alias("share_below_range"),
+        F.avg(F.when(x.isNotNull(), (x > 1).cast("double"))).alias("share_above_range"),
+        F.avg(x).alias("mean_scaled"),
+    )
+
+
 def load_presets_table(spark, tables_dir):
     return load_presets(tables.model_presets(spark, tables_dir))

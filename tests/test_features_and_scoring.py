@@ -132,3 +132,21 @@ def test_state_round_trips_through_json():
     s = FeatureState(["a"], {"c": [1, 2]}, {"a": (0.0, 1.0), "c_2": (0.0, 1.0)}, ["a", "c_2"], 0.02)
     back = FeatureState.from_config_json(s.to_config_json())
     assert back == s
+
+
+def test_drift_report_matches_scaled_inputs(spark, small_dir):
+    got = scoring.drift_report(spark, small_dir).toPandas()
+    feats = scoring.apply_feature_state(spark, small_dir).toPandas()
+    months = scoring._current(spark, small_dir).select("record_id", "snapshot_month").toPandas()
+    wide = feats.merge(months, on="record_id")
+    names = [c for c in feats.columns if c != "record_id"]
+    assert sorted(got["feature"].unique()) == sorted(names)
+    assert len(got) == wide["snapshot_month"].nunique() * len(names)
+    for _, r in got.iterrows():
+        x = wide.loc[wide["snapshot_month"] == r["snapshot_month"], r["feature"]].astype(float)
+        v = x[~np.isnan(x)]
+        assert r["n_rows"] == len(x) and r["n_values"] == len(v)
+        if len(v):
+            assert r["share_below_range"] == pytest.approx(float((v < 0).mean()))
+            assert r["share_above_range"] == pytest.approx(float((v > 1).mean()))
+            assert r["mean_scaled"] == pytest.approx(float(v.mean()))
