@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
-from churnkit.operators import dedup, outliers, profile, records
+from churnkit.operators import dedup, history, outliers, profile, records
 from churnkit.sources import tables
 
 
@@ -114,6 +114,12 @@ def drop_redundant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.select(S.RECORD_KEY, *feats, F.col(S.LABEL).alias("label"))
 
 
+
+def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber and month: records, usage totals and the change since the previous month held."""
+    cur = records.current_records(_records(spark, tables_dir))
+    return history.subscriber_history(cur, S.USAGE_COLUMNS)
+
 # -- reference SQL (DuckDB dialect) over the landed tables, used by the tests --------------
 def _sql_value(c: str) -> str:
     """The column's value as DOUBLE, NULL when NULL or NaN."""
@@ -254,3 +260,18 @@ PREVIEW_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY record_id, loaded_at) AS INTEGER) AS row_rank, {', '.join(S.RECORD_COLUMNS)} "
     f"FROM (SELECT * FROM churn_records ORDER BY record_id, loaded_at LIMIT 20)"
 )
+
+_MONTHLY_USAGE_SQL = (
+    "SELECT subscriber_id, snapshot_month, count(*) AS n_records, "
+    + ", ".join(f"sum(CASE WHEN {c} >= 0 THEN {c} END) AS {c}" for c in S.USAGE_COLUMNS)
+    + f" FROM ({CURRENT_RECORDS_SQL}) GROUP BY subscriber_id, snapshot_month"
+)
+
+_BY_MONTH = "OVER (PARTITION BY subscriber_id ORDER BY snapshot_month ASC NULLS FIRST)"
+
+SUBSCRIBER_HISTORY_SQL = (
+    f"SELECT subscriber_id, snapshot_month, n_records, lag(snapshot_month) {_BY_MONTH} AS prev_month, "
+    f"CAST(datediff('month', lag(snapshot_month) {_BY_MONTH}, snapshot_month) AS INTEGER) AS months_since_prev, "
+    + ", ".join(f"{c}, {c} - lag({c}) {_BY_MONTH} AS {c}_change" for c in S.USAGE_COLUMNS)
+    + f" FROM ({_MONTHLY_USAGE_SQL})"
+)

@@ -47,6 +47,15 @@ LOG_COLUMNS = [
     "charge_amount",
 ]
 
+# Monthly usage counts of a subscriber, tracked month over month.
+USAGE_COLUMNS = [
+    "call_failure",
+    "seconds_of_use",
+    "frequency_of_use",
+    "frequency_of_sms",
+    "distinct_called_numbers",
+]
+
 # Code columns that are one-hot encoded.
 CATEGORICAL_COLUMNS = ["complains", "tariff_plan", "status"]
 
