@@ -130,3 +130,21 @@ MINMAX_TRANSFORM_SQL = (
     )
     + " FROM cur, fit"
 )
+
+# The kept category of each code column is read from the vocabulary saved with the staged
+# model; the output names are that model's indicator columns.
+_ONE_HOT_NAMES = {"complains": "complains_1", "tariff_plan": "tariff_plan_2", "status": "status_2"}
+
+ONE_HOT_ENCODE_SQL = (
+    f"WITH cur AS ({_CURRENT}), vocab AS (SELECT "
+    + ", ".join(
+        f"CAST(json_extract(config_json, '$.cat_params[{i}].categories[1]') AS BIGINT) AS {c}_kept"
+        for i, c in enumerate(S.CATEGORICAL_COLUMNS)
+    )
+    + f" FROM model_configs WHERE model_id = {STAGED_MODEL}) SELECT record_id, "
+    + ", ".join(
+        f"CAST(coalesce(CAST({c} AS BIGINT) = {c}_kept, false) AS INTEGER) AS {_ONE_HOT_NAMES[c]}"
+        for c in S.CATEGORICAL_COLUMNS
+    )
+    + " FROM cur, vocab"
+)
