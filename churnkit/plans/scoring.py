@@ -235,3 +235,49 @@ def drift_report(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_M
 
 def load_presets_table(spark, tables_dir):
     return load_presets(tables.model_presets(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------
+# Every parameter (logged columns, kept categories, fitted minimum and range) is read from
+# the staged model's saved config_json; NaN inputs count as missing, as in the jobs.
+_CURRENT_SQL = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS _rn "
+    "FROM churn_records) WHERE _rn = 1"
+)
+_INDICATOR_NAMES = {"complains": "complains_1", "tariff_plan": "tariff_plan_2", "status": "status_2"}
+
+
+def _sql_state_feature(c: str) -> str:
+    x = f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
+    logged = f"(CASE WHEN list_contains(json_extract_string(j, '$.cols_log[*]'), '{c}') THEN (CASE WHEN {x} > -1 THEN ln(1 + {x}) END) ELSE {x} END)"
+    return _sql_scaled(logged, c)
+
+
+def _sql_scaled(value: str, name: str) -> str:
+    lo = f"CAST(json_extract(j, '$.scale_params.{name}[0]') AS DOUBLE)"
+    rng = f"CAST(json_extract(j, '$.scale_params.{name}[1]') AS DOUBLE)"
+    return f"(CASE WHEN {value} IS NULL THEN NULL WHEN {rng} = 0 THEN 0.0 ELSE ({value} - {lo}) / {rng} END)"
+
+
+def _sql_state_indicator(i: int, c: str) -> str:
+    kept = f"CAST(json_extract(j, '$.cat_params[{i}].categories[1]') AS BIGINT)"
+    value = f"CAST(coalesce(CAST({c} AS BIGINT) = {kept}, false) AS DOUBLE)"
+    return _sql_scaled(value, _INDICATOR_NAMES[c])
+
+
+_STATE_COLUMNS = [f"{_sql_state_feature(c)} AS {c}" for c in S.NUMERIC_FEATURES] + [
+    f"{_sql_state_indicator(i, c)} AS {_INDICATOR_NAMES[c]}" for i, c in enumerate(S.CATEGORICAL_COLUMNS)
+]
+
+APPLY_FEATURE_STATE_SQL = (
+    f"WITH cur AS ({_CURRENT_SQL}), cfg AS (SELECT config_json AS j FROM model_configs WHERE model_id = {DEFAULT_MODEL}) "
+    f"SELECT record_id, {', '.join(_STATE_COLUMNS)} FROM cur, cfg"
+)
+
+_FEATURE_NAMES = list(S.NUMERIC_FEATURES) + [_INDICATOR_NAMES[c] for c in S.CATEGORICAL_COLUMNS]
+
+ASSEMBLE_FEATURES_SQL = (
+    f"WITH s AS ({APPLY_FEATURE_STATE_SQL}) SELECT record_id, CASE WHEN "
+    + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in _FEATURE_NAMES)
+    + f" THEN NULL ELSE [{', '.join(_FEATURE_NAMES)}] END AS features FROM s"
+)
