@@ -281,3 +281,37 @@ ASSEMBLE_FEATURES_SQL = (
     + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in _FEATURE_NAMES)
     + f" THEN NULL ELSE [{', '.join(_FEATURE_NAMES)}] END AS features FROM s"
 )
+
+# The forward pass as relational matrix products: one row per (record, unit) per layer,
+# joined with the saved weight entries (row-major index -> row, column) of the next layer.
+_LAYERS = 4
+
+
+def _mlp_score_sql(model_id: int = DEFAULT_MODEL) -> str:
+    ctes = [
+        f"feat AS ({ASSEMBLE_FEATURES_SQL})",
+        f"cfg AS (SELECT coalesce(CAST(json_extract(c.config_json, '$.negative_slope') AS DOUBLE), 0.01) AS slope, "
+        f"p.activation FROM model_configs c LEFT JOIN model_presets p USING (preset_id) WHERE c.model_id = {model_id})",
+        f"w AS (SELECT CAST(substr(tensor, 2) AS INTEGER) AS layer, tensor[1] AS kind, cols, "
+        f"unnest(range(len(values))) AS idx, unnest(values) AS v FROM model_weights WHERE model_id = {model_id})",
+        "a0 AS (SELECT record_id, unnest(range(12)) AS j, unnest(features) AS v FROM feat WHERE features IS NOT NULL)",
+    ]
+    for k in range(1, _LAYERS + 1):
+        z = (
+            f"SELECT a.record_id, w.idx % w.cols AS j, sum(a.v * w.v) AS z FROM a{k - 1} a "
+            f"JOIN w ON w.layer = {k} AND w.kind = 'w' AND a.j = w.idx // w.cols GROUP BY ALL"
+        )
+        zb = f"SELECT z.record_id, z.j, z.z + b.v AS z FROM ({z}) z JOIN w b ON b.layer = {k} AND b.kind = 'b' AND b.idx = z.j"
+        if k < _LAYERS:
+            act = "CASE WHEN cfg.activation = 'relu' THEN greatest(zb.z, 0) WHEN zb.z > 0 THEN zb.z ELSE cfg.slope * zb.z END"
+            ctes.append(f"a{k} AS (SELECT zb.record_id, zb.j, {act} AS v FROM ({zb}) zb, cfg)")
+        else:
+            ctes.append(f"a{k} AS (SELECT record_id, 1 / (1 + exp(-z)) AS p FROM ({zb}))")
+    return (
+        "WITH " + ", ".join(ctes) + f" SELECT f.record_id, o.p AS churn_probability, "
+        f"CASE WHEN o.p IS NULL THEN NULL WHEN o.p > 0.5 THEN 1 ELSE 0 END AS predicted_churn "
+        f"FROM feat f LEFT JOIN a{_LAYERS} o USING (record_id)"
+    )
+
+
+MLP_SCORE_SQL = _mlp_score_sql()
