@@ -148,6 +148,8 @@ CURRENT_RECORDS_SQL = (
     "FROM churn_records) WHERE _rn = 1"
 )
 
+CLEAN_RECORDS_SQL = f"SELECT * FROM ({CURRENT_RECORDS_SQL}) WHERE len({_sql_rules()}) = 0"
+
 UPSERT_RECORDS_SQL = f"SELECT {', '.join(S.RECORD_COLUMNS)} FROM ({CURRENT_RECORDS_SQL})"
 
 DROP_REDUNDANT_SQL = f"SELECT record_id, {', '.join(S.INPUT_COLUMNS)}, churn AS label FROM ({CURRENT_RECORDS_SQL})"

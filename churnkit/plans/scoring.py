@@ -18,6 +18,7 @@ from churnkit.operators.models import SavedModel, load_model, load_models, load_
 from churnkit.operators.records import clean_records, current_records, labelled
 from churnkit.operators.scoring import predicted_class, probability_column, score_raw
 from churnkit.functions.columns import present
+from churnkit.plans.landing import CLEAN_RECORDS_SQL, CURRENT_RECORDS_SQL
 from churnkit.sources import tables
 from churnkit.sources.workspace import fresh_dir
 
@@ -240,10 +241,6 @@ def load_presets_table(spark, tables_dir):
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------
 # Every parameter (logged columns, kept categories, fitted minimum and range) is read from
 # the staged model's saved config_json; NaN inputs count as missing, as in the jobs.
-_CURRENT_SQL = (
-    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS _rn "
-    "FROM churn_records) WHERE _rn = 1"
-)
 _INDICATOR_NAMES = {"complains": "complains_1", "tariff_plan": "tariff_plan_2", "status": "status_2"}
 
 
@@ -268,32 +265,36 @@ def _sql_state_indicator(i: int, c: str) -> str:
 _STATE_COLUMNS = [f"{_sql_state_feature(c)} AS {c}" for c in S.NUMERIC_FEATURES] + [
     f"{_sql_state_indicator(i, c)} AS {_INDICATOR_NAMES[c]}" for i, c in enumerate(S.CATEGORICAL_COLUMNS)
 ]
+_FEATURE_NAMES = list(S.NUMERIC_FEATURES) + [_INDICATOR_NAMES[c] for c in S.CATEGORICAL_COLUMNS]
 
-APPLY_FEATURE_STATE_SQL = (
-    f"WITH cur AS ({_CURRENT_SQL}), cfg AS (SELECT config_json AS j FROM model_configs WHERE model_id = {DEFAULT_MODEL}) "
-    f"SELECT record_id, {', '.join(_STATE_COLUMNS)} FROM cur, cfg"
-)
 
-_FEATURE_NAMES = list(S.NUMERIC_FEATURES) + [_INDICATOR_NAMES[c] for c in S.CATEGORICAL_COLUMNS]
+def _apply_state_sql(records_sql: str) -> str:
+    return (
+        f"WITH cur AS ({records_sql}), cfg AS (SELECT config_json AS j FROM model_configs WHERE model_id = {DEFAULT_MODEL}) "
+        f"SELECT record_id, {', '.join(_STATE_COLUMNS)} FROM cur, cfg"
+    )
+
+
+def _assemble_sql(records_sql: str) -> str:
+    return (
+        f"WITH s AS ({_apply_state_sql(records_sql)}) SELECT record_id, CASE WHEN "
+        + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in _FEATURE_NAMES)
+        + f" THEN NULL ELSE [{', '.join(_FEATURE_NAMES)}] END AS features FROM s"
+    )
 
-ASSEMBLE_FEATURES_SQL = (
-    f"WITH s AS ({APPLY_FEATURE_STATE_SQL}) SELECT record_id, CASE WHEN "
-    + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in _FEATURE_NAMES)
-    + f" THEN NULL ELSE [{', '.join(_FEATURE_NAMES)}] END AS features FROM s"
-)
 
 # The forward pass as relational matrix products: one row per (record, unit) per layer,
 # joined with the saved weight entries (row-major index -> row, column) of the next layer.
 _LAYERS = 4
 
 
-def _mlp_score_sql(model_id: int = DEFAULT_MODEL) -> str:
+def _mlp_score_sql(records_sql: str) -> str:
     ctes = [
-        f"feat AS ({ASSEMBLE_FEATURES_SQL})",
+        f"feat AS ({_assemble_sql(records_sql)})",
         f"cfg AS (SELECT coalesce(CAST(json_extract(c.config_json, '$.negative_slope') AS DOUBLE), 0.01) AS slope, "
-        f"p.activation FROM model_configs c LEFT JOIN model_presets p USING (preset_id) WHERE c.model_id = {model_id})",
+        f"p.activation FROM model_configs c LEFT JOIN model_presets p USING (preset_id) WHERE c.model_id = {DEFAULT_MODEL})",
         f"w AS (SELECT CAST(substr(tensor, 2) AS INTEGER) AS layer, tensor[1] AS kind, cols, "
-        f"unnest(range(len(values))) AS idx, unnest(values) AS v FROM model_weights WHERE model_id = {model_id})",
+        f"unnest(range(len(values))) AS idx, unnest(values) AS v FROM model_weights WHERE model_id = {DEFAULT_MODEL})",
         "a0 AS (SELECT record_id, unnest(range(12)) AS j, unnest(features) AS v FROM feat WHERE features IS NOT NULL)",
     ]
     for k in range(1, _LAYERS + 1):
@@ -314,4 +315,29 @@ def _mlp_score_sql(model_id: int = DEFAULT_MODEL) -> str:
     )
 
 
-MLP_SCORE_SQL = _mlp_score_sql()
+APPLY_FEATURE_STATE_SQL = _apply_state_sql(CURRENT_RECORDS_SQL)
+ASSEMBLE_FEATURES_SQL = _assemble_sql(CURRENT_RECORDS_SQL)
+MLP_SCORE_SQL = _mlp_score_sql(CURRENT_RECORDS_SQL)
+
+# Evaluation rows: clean current records with a label, scored by the staged model.
+_LABELLED_SCORES_SQL = (
+    f"SELECT s.churn_probability AS p, s.predicted_churn AS predicted, c.churn AS actual "
+    f"FROM ({_mlp_score_sql(CLEAN_RECORDS_SQL)}) s JOIN ({CLEAN_RECORDS_SQL}) c USING (record_id) WHERE c.churn IS NOT NULL"
+)
+
+ACCURACY_SQL = (
+    f"SELECT count(*) AS n_rows, 100.0 * count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy_pct "
+    f"FROM ({_LABELLED_SCORES_SQL})"
+)
+
+LOG_LOSS_SQL = (
+    f"SELECT count(*) AS n_rows, avg(-(actual * ln(q) + (1 - actual) * ln(1 - q))) AS log_loss "
+    f"FROM (SELECT actual, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM ({_LABELLED_SCORES_SQL}))"
+)
+
+CONFUSION_MATRIX_SQL = (
+    f"WITH cells AS (SELECT * FROM (VALUES (0, 0, 'tn'), (0, 1, 'fp'), (1, 0, 'fn'), (1, 1, 'tp')) t(actual, predicted, cell)) "
+    f"SELECT CAST(cells.actual AS BIGINT) AS actual, CAST(cells.predicted AS INTEGER) AS predicted, cells.cell, count(s.p) AS n "
+    f"FROM cells LEFT JOIN ({_LABELLED_SCORES_SQL}) s ON s.actual = cells.actual AND s.predicted = cells.predicted "
+    f"GROUP BY ALL"
+)
