@@ -341,3 +341,14 @@ CONFUSION_MATRIX_SQL = (
     f"FROM cells LEFT JOIN ({_LABELLED_SCORES_SQL}) s ON s.actual = cells.actual AND s.predicted = cells.predicted "
     f"GROUP BY ALL"
 )
+
+# Each subscriber's newest clean snapshot (latest month, then latest load, then largest record id).
+_LATEST_CLEAN_SQL = (
+    f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY subscriber_id "
+    f"ORDER BY snapshot_month DESC, loaded_at DESC, record_id DESC) AS _rn FROM ({CLEAN_RECORDS_SQL})) WHERE _rn = 1"
+)
+
+LATEST_SNAPSHOT_SCORES_SQL = (
+    f"SELECT l.subscriber_id, l.record_id, l.snapshot_month, s.churn_probability, s.predicted_churn "
+    f"FROM ({_LATEST_CLEAN_SQL}) l JOIN ({_mlp_score_sql(_LATEST_CLEAN_SQL)}) s USING (record_id)"
+)
