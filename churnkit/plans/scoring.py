@@ -352,3 +352,25 @@ LATEST_SNAPSHOT_SCORES_SQL = (
     f"SELECT l.subscriber_id, l.record_id, l.snapshot_month, s.churn_probability, s.predicted_churn "
     f"FROM ({_LATEST_CLEAN_SQL}) l JOIN ({_mlp_score_sql(_LATEST_CLEAN_SQL)}) s USING (record_id)"
 )
+
+# Probability bins of the staged model over labelled clean records; p = 1 joins the top bin.
+CALIBRATION_TABLE_SQL = (
+    f"SELECT CAST(least(floor(p * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows, "
+    f"avg(p) AS mean_probability, avg(CAST(actual AS DOUBLE)) AS churn_rate "
+    f"FROM ({_LABELLED_SCORES_SQL}) WHERE p IS NOT NULL GROUP BY ALL"
+)
+
+# One row per (current record, model input) with the scaled value, then per month and input
+# the rows, values present, shares outside the fitted [0, 1] range and the mean scaled value.
+_DRIFT_LONG_SQL = " UNION ALL ".join(
+    f"SELECT c.snapshot_month, {i + 1} AS position, '{f}' AS feature, "
+    f"CASE WHEN isnan(s.{f}) THEN NULL ELSE s.{f} END AS x "
+    f"FROM ({APPLY_FEATURE_STATE_SQL}) s JOIN ({CURRENT_RECORDS_SQL}) c USING (record_id)"
+    for i, f in enumerate(_FEATURE_NAMES)
+)
+
+DRIFT_REPORT_SQL = (
+    f"SELECT snapshot_month, position, feature, count(*) AS n_rows, count(x) AS n_values, "
+    f"avg(CAST(x < 0 AS DOUBLE)) AS share_below_range, avg(CAST(x > 1 AS DOUBLE)) AS share_above_range, "
+    f"avg(x) AS mean_scaled FROM ({_DRIFT_LONG_SQL}) GROUP BY ALL"
+)
