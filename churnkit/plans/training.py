@@ -50,6 +50,33 @@ def load_model_config_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.load_model_config(tables.model_configs(spark, tables_dir))
 
 
+# Reference SQL (DuckDB dialect) for the flattened configs, used by the tests: every
+# scale_params key in written order, matched to the first cat_params col_category name.
+LOAD_MODEL_CONFIG_SQL = """
+WITH c AS (SELECT model_id, config_json AS j FROM model_configs),
+e AS (SELECT model_id, j, unnest(json_keys(j, '$.scale_params')) AS feature FROM c),
+cp AS (SELECT model_id, ci, json_extract(j, '$.cat_params[' || ci || ']') AS p
+       FROM (SELECT model_id, j, unnest(range(CAST(coalesce(json_array_length(j, '$.cat_params'), 0) AS BIGINT))) AS ci FROM c)),
+ind AS (SELECT model_id, ci, vi, json_extract_string(p, '$.col') AS col,
+               CAST(json_extract(p, '$.categories[' || vi || ']') AS BIGINT) AS cat
+        FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(p, '$.categories'), 0) AS BIGINT))) AS vi FROM cp)),
+m AS (SELECT e.model_id, e.feature, i.col, i.cat,
+             row_number() OVER (PARTITION BY e.model_id, e.feature ORDER BY i.ci, i.vi) AS rn
+      FROM e JOIN ind i ON i.model_id = e.model_id AND i.col || '_' || CAST(i.cat AS VARCHAR) = e.feature)
+SELECT e.model_id, e.feature,
+       CAST(coalesce(list_position(CASE WHEN json_type(j, '$.feature_order') = 'ARRAY'
+                                        THEN json_extract_string(j, '$.feature_order[*]')
+                                        ELSE json_keys(j, '$.scale_params') END, e.feature), 0) - 1 AS INTEGER) AS position,
+       CAST(json_extract(json_extract(j, '$.scale_params'), '$."' || e.feature || '"[0]') AS DOUBLE) AS min_value,
+       CAST(json_extract(json_extract(j, '$.scale_params'), '$."' || e.feature || '"[1]') AS DOUBLE) AS value_range,
+       coalesce(m.col, e.feature) AS source_column,
+       m.cat AS category,
+       coalesce(list_contains(json_extract_string(j, '$.cols_log[*]'), coalesce(m.col, e.feature)), false) AS is_log,
+       coalesce(CAST(json_extract(j, '$.negative_slope') AS DOUBLE), 0.01) AS negative_slope
+FROM e LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (model_id, feature)
+"""
+
+
 def lr_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset and one-based epoch: learning rate after step decay, and the leaky slope."""
     p = tables.model_presets(spark, tables_dir)
