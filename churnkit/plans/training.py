@@ -46,6 +46,48 @@ def model_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.model_shape(tables.model_weights(spark, tables_dir), tables.model_presets(spark, tables_dir), tables.model_configs(spark, tables_dir))
 
 
+# Reference SQL (DuckDB dialect) for the model checks, used by the tests: per-tensor flags,
+# layers paired as w_k / b_k with the previous layer's width, then the four problems.
+VALIDATE_MODELS_SQL = r"""
+WITH t AS (
+  SELECT model_id, substr(tensor, 1, 1) AS kind, TRY_CAST(nullif(regexp_extract(tensor, '^[wb](\d+)$', 1), '') AS INTEGER) AS k,
+         rows, cols, coalesce(list_bool_or(list_transform(values, lambda v: isnan(v) OR isinf(v))), false) AS nonfinite,
+         len(values) != rows * cols AS badlen
+  FROM model_weights),
+w AS (SELECT model_id, k, rows AS w_rows, cols AS w_cols FROM t WHERE kind = 'w'),
+b AS (SELECT model_id, k, rows AS b_rows, cols AS b_cols FROM t WHERE kind = 'b'),
+prev AS (SELECT model_id, k + 1 AS k, w_cols AS prev_cols FROM w),
+layers AS (SELECT * FROM w FULL JOIN b USING (model_id, k) LEFT JOIN prev USING (model_id, k)),
+ls AS (
+  SELECT model_id, max(k) AS max_k, count(w_rows) AS n_w, count(b_rows) AS n_b,
+         count_if(w_rows IS NULL OR b_rows IS NULL OR b_rows != 1 OR b_cols != w_cols
+                  OR (prev_cols IS NOT NULL AND prev_cols != w_rows)) AS bad_layers,
+         arg_max(w_cols, k) AS last_cols, max(CASE WHEN k = 1 THEN w_rows END) AS w1_rows
+  FROM layers GROUP BY model_id),
+fl AS (SELECT model_id, max(CAST(nonfinite AS INTEGER)) AS nf, max(CAST(badlen AS INTEGER)) AS bl FROM t GROUP BY model_id),
+cfg AS (
+  SELECT c.model_id,
+         CASE WHEN json_type(c.config_json, '$.scale_params') = 'OBJECT' THEN len(json_keys(c.config_json, '$.scale_params')) END AS n_scale,
+         len(p.hidden) AS n_hidden
+  FROM model_configs c LEFT JOIN model_presets p USING (preset_id)),
+ids AS (SELECT model_id FROM model_configs UNION SELECT model_id FROM model_weights),
+j AS (
+  SELECT ids.model_id,
+         coalesce(cfg.n_scale IS NULL OR ls.w1_rows != cfg.n_scale, true) AS config_bad,
+         coalesce(fl.bl = 1, false) AS length_bad,
+         coalesce(fl.nf = 1, false) AS nonfinite_bad,
+         coalesce(ls.max_k IS NULL OR ls.bad_layers > 0 OR ls.last_cols != 1 OR ls.n_w != ls.max_k OR ls.n_b != ls.max_k
+                  OR (cfg.n_hidden IS NOT NULL AND ls.n_w != cfg.n_hidden + 1), true) AS shape_bad
+  FROM ids LEFT JOIN fl USING (model_id) LEFT JOIN ls USING (model_id) LEFT JOIN cfg USING (model_id)),
+pr AS (
+  SELECT model_id, list_filter([CASE WHEN config_bad THEN 'config_mismatch' END, CASE WHEN length_bad THEN 'length_mismatch' END,
+                                CASE WHEN nonfinite_bad THEN 'non_finite' END, CASE WHEN shape_bad THEN 'shape_mismatch' END],
+                               lambda x: x IS NOT NULL) AS problems
+  FROM j)
+SELECT model_id, len(problems) = 0 AS valid, problems FROM pr
+"""
+
+
 def load_model_config_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.load_model_config(tables.model_configs(spark, tables_dir))
 
