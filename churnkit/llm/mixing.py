@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from churnkit.llm.text import text_or_empty, word_count
 from churnkit.sources.workspace import materialize
 
-RANGES = 1 << 14
+RANGES = 1 << 12
+SPREAD = 64  # parts into which every source is dealt to meet its target
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, max_repeats: float) -> DataFrame:
@@ -101,7 +102,10 @@ def mix(
     crossing = ranges.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
     last = crossing.select(F.col("source").alias("last_of"), F.col("range").alias("last_range"), F.col("before").alias("last_before"))
     targets = targets.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left")
-    placed = ranked.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    # A large source meets its target in many tasks: targets are repeated for each part of a source.
+    parts = targets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = ranked.withColumn("of_part", (F.col("range") % SPREAD).cast("int"))
+    placed = placed.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("of_part") == F.col("part")))
     here = F.col("range") == F.col("last_range")
     decided = placed.where(~F.coalesce(here, F.lit(False))).withColumn("extra", (F.col("range") < F.coalesce("last_range", F.lit(0))).cast("bigint"))
     in_order = Window.partitionBy("source").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
