@@ -167,11 +167,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str =
     key = F.xxhash64(F.col(id_column), F.col(text_column))
     lines = _lines(docs.select(F.col(id_column).alias("id"), key.alias("doc"), F.col(text_column).alias("text")), min_words)
     lines = materialize(lines, docs.sparkSession, "lines").dropDuplicates(["doc", "no"])
-    late = repeated_lines(lines).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
-    joined = docs.withColumn("_key", key).join(late, F.col("_key") == F.col("_doc"), "left")
-    changed = F.col("_lines").isNotNull()
-    text = F.when(changed, _without(F.when(changed, F.col(text_column)), F.col("_lines"))).otherwise(F.col(text_column))
+    late = repeated_lines(lines).select(F.col("doc").alias("__doc"), F.col("lines").alias("__lines"))
+    joined = docs.withColumn("__key", key).join(late, F.col("__key") == F.col("__doc"), "left")
+    changed = F.col("__lines").isNotNull()
+    text = F.when(changed, _without(F.when(changed, F.col(text_column)), F.col("__lines"))).otherwise(F.col(text_column))
     return joined.select(
-        *[text.alias(c) if c == text_column else F.col(c) for c in docs.columns],
-        F.when(changed, F.size("_lines")).otherwise(0).cast("bigint").alias("removed_lines"),
+        *[text.alias(c) if c == text_column else F.col(c) for c in docs.columns if c != "removed_lines"],
+        F.when(changed, F.size("__lines")).otherwise(0).cast("bigint").alias("removed_lines"),
     )

@@ -104,13 +104,18 @@ def train(samples: DataFrame) -> list[float]:
     if not counts[True] or not counts[False]:
         return [0.0] * len(ALPHABET) ** 2
 
-    def log_probability(c: dict[str, int], a: str, b: str, total: int) -> float:
-        return math.log((c.get(a + b, 0) + 0.5) / (total + 0.5 * len(ALPHABET)))
+    tables = {k: _log_probabilities(c) for k, c in counts.items()}
+    return [x - y for x, y in zip(tables[True], tables[False])]
 
+
+def _log_probabilities(counts: dict[str, int], prior: float = 5.0) -> list[float]:
+    """Log-probability of every transition; rare ones lean on how common the second character is."""
+    total = sum(counts.values())
+    second = {b: (sum(counts.get(a + b, 0) for a in ALPHABET) + 0.5) / (total + 0.5 * len(ALPHABET)) for b in ALPHABET}
     out = []
     for a in ALPHABET:
-        totals = {k: sum(c.get(a + b, 0) for b in ALPHABET) for k, c in counts.items()}
-        out += [log_probability(counts[True], a, b, totals[True]) - log_probability(counts[False], a, b, totals[False]) for b in ALPHABET]
+        first = sum(counts.get(a + b, 0) for b in ALPHABET)
+        out += [math.log((counts.get(a + b, 0) + prior * second[b]) / (first + prior)) for b in ALPHABET]
     return out
 
 

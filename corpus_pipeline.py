@@ -20,8 +20,8 @@ from churnkit.sources.workspace import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that are more likely harmless than toxic, by a classifier trained on the labelled ones."""
     labelled = jobs.labelled_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    scored = toxicity.score(docs, toxicity.train(labelled), score_column="_toxicity")
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.score(docs, toxicity.train(labelled), score_column="__toxicity")
+    return scored.where("__toxicity < 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,14 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keep one document, the one with the smallest id, of each SimHash group."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept.withColumnRenamed("doc_id", "__kept"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    mix = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(mix.withColumnRenamed("doc_id", "_taken"), F.col("doc_id").eqNullSafe(F.col("_taken")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    mix = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    taken = docs.join(mix.withColumnRenamed("doc_id", "__taken"), F.col("doc_id").eqNullSafe(F.col("__taken")))
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
