@@ -92,10 +92,14 @@ def _network_from_rows(rows: list, model_id: int, activation: str, slope: float)
         bv = np.asarray(b["values"], dtype=float)
         if wv.size != w["rows"] * w["cols"] or bv.size != b["cols"] or b["cols"] != w["cols"]:
             raise ValueError(f"model {model_id}: tensor sizes do not match their shapes")
+        if ws and ws[-1].shape[1] != w["rows"]:
+            raise ValueError(f"model {model_id}: w{k} does not fit the layer before it")
         if not (np.isfinite(wv).all() and np.isfinite(bv).all()):
             raise ValueError(f"model {model_id}: non-finite parameters")
         ws.append(wv.reshape(w["rows"], w["cols"]))
         bs.append(bv)
+    if not ws or ws[-1].shape[1] != 1:
+        raise ValueError(f"model {model_id}: the last layer must have one output")
     return Network(ws, bs, activation, slope, {"model_id": model_id})
 
 
@@ -109,9 +113,11 @@ class SavedModel:
 
 def load_model(weights: DataFrame, configs: DataFrame, presets: DataFrame, model_id: int) -> SavedModel:
     state, preset_id = load_config(configs, model_id)
-    pre = presets.filter(F.col("preset_id") == preset_id).select("activation").first()
+    pre = presets.filter(F.col("preset_id") == preset_id).select("activation", "hidden").first()
     activation = pre["activation"] if pre is not None else "leaky_relu"
     net = load_network(weights, model_id, activation, state.negative_slope)
+    if pre is not None and len(net.weights) != len(pre["hidden"]) + 1:
+        raise ValueError(f"model {model_id}: its depth differs from its preset")
     if net.widths[0] != len(state.features()):
         raise ValueError(f"model {model_id}: input width differs from its feature list")
     return SavedModel(model_id, net, state, preset_id)

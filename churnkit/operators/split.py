@@ -42,10 +42,6 @@ def _bucket(h: Column, bits: int) -> Column:
     return F.shiftrightunsigned(h, 64 - bits)
 
 
-def _lit(v):
-    return F.lit(v) if v is not None else F.lit(None)
-
-
 def exact_split(
     df: DataFrame,
     label: str,

@@ -101,6 +101,8 @@ def score_with_models(df: DataFrame, models: list[SavedModel], keep: list[str])
     Each model's features and probability are columns of one projection; the
     result is unpivoted with ``inline``, so adding models adds no scans or shuffles.
     """
+    if not models:
+        return df.select(F.lit(0).cast("bigint").alias("model_id"), *keep, F.lit(0.0).alias("churn_probability"), F.lit(0).alias("predicted_churn")).where("false")
     cols = []
     for m in models:
         feats = scaled_feature_columns(df, m.state)
@@ -234,10 +236,6 @@ def drift_report(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_M
     )
 
 
-def load_presets_table(spark, tables_dir):
-    return load_presets(tables.model_presets(spark, tables_dir))
-
-
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------
 # Every parameter (logged columns, kept categories, fitted minimum and range) is read from
 # the staged model's saved config_json; NaN inputs count as missing, as in the jobs.

@@ -130,7 +130,3 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cond = [test[c].eqNullSafe(train_groups[c]) for c in S.DATA_COLUMNS]
     return test.join(train_groups, cond, "inner").select(test[S.RECORD_KEY], "n_train_copies")
-
-
-def clean_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled(clean_records(tables.churn_records(spark, tables_dir)))

@@ -201,12 +201,6 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_id: int = 7007)
 
 
 # -- features for training ----------------------------------------------------------------
-def prepared(train: DataFrame, others: DataFrame, state: FeatureState, roles: str = "split") -> DataFrame:
-    """Scaled feature columns for train and other rows (key, label, role column, features...)."""
-    rows = train.unionByName(others)
-    return apply_state(rows, state, keep=[S.RECORD_KEY, S.LABEL, roles])
-
-
 def prepare_split(split_df: DataFrame, train_name: str = "train") -> tuple[DataFrame, FeatureState]:
     """Fit the state on ``train_name`` rows only, and scale every row with it.
 
@@ -231,7 +225,11 @@ def prepare_features(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/features")
 
 
-def _training_table(spark: SparkSession, feats: DataFrame, state: FeatureState, val_name: str, seed: int) -> tuple[DataFrame, list[str]]:
+def _training_table(spark: SparkSession, feats: DataFrame, state: FeatureState, val_name: str, seed: int, shards: int = TR.SHARDS, fit_rows: int = TR.FIT_ROWS) -> tuple[DataFrame, list[str]]:
+    """Training and validation rows in shards, and the names of their feature columns.
+
+    ``shards`` and ``fit_rows`` (see the training operator) do not depend on the table's size.
+    """
     names = [f"f{i}" for i in range(len(state.features()))]
     rows = feats.filter(F.col("split").isin("train", val_name)).select(
         S.RECORD_KEY,
@@ -240,8 +238,8 @@ def _training_table(spark: SparkSession, feats: DataFrame, state: FeatureState,
         *[F.col(f).alias(n) for f, n in zip(state.features(), names)],
     )
     rows = materialize(rows, spark, "training-rows")
-    n = rows.filter(F.col("role") == "train").count()
-    return TR.sharded(rows, S.RECORD_KEY, TR.shard_count(n), seed), names
+    rows = TR.fit_sample(rows, S.RECORD_KEY, rows.count(), fit_rows, seed)
+    return TR.sharded(rows, S.RECORD_KEY, shards, seed), names
 
 
 def run_for_preset(preset: MD.Preset, width: int, name: str | None = None, epochs: int | None = None) -> TR.ModelRun:

@@ -1,7 +1,8 @@
 """Streaming ingestion of raw CSV export files into the typed subscriber table.
 
-Each micro-batch holds whole files (a file's lines land together), so every
-file is parsed with its own header. Typed rows, unparsable lines and
+Every file is parsed with its own header. Headers are kept, and lines that
+arrive before the header of their file wait for it, so a file may be spread over
+several micro-batches in any order. Typed rows, unparsable lines and
 rule-breaking rows are written per batch id; the typed table is the set of
 rows keyed by (file_name, line_no), so a file seen again changes nothing.
 """
@@ -25,13 +26,25 @@ def export_batch_writer(base: str):
     from churnkit.operators.records import validation_rules_where_present
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is parsed once and kept while its three outputs are written.
-        parsed = X.parse_lines(batch).persist()
+        # Only earlier batches count as known, so a batch that runs again gives the same.
+        spark = batch.sparkSession
+        earlier = lambda name: read_log(spark, f"{base}/{name}", LINES_DDL).where(F.col("batch_id") < batch_id).drop("batch_id")
+        batch = batch.select("file_name", "line_no", "line").persist()
+        known = earlier("headers").dropDuplicates(["file_name"])
+        fresh = batch.where("line_no = 1").dropDuplicates(["file_name"]).join(known, "file_name", "left_anti")
+        released = earlier("waiting").join(fresh, "file_name", "left_semi")
+        header_lines = known.unionByName(fresh)
+        body = batch.where("line_no > 1").unionByName(released)
+        _write_batch(fresh, f"{base}/headers", batch_id)
+        _write_batch(body.join(header_lines, "file_name", "left_anti"), f"{base}/waiting", batch_id)
+        # The lines are parsed once and kept while their three outputs are written.
+        parsed = X.parse_lines(header_lines.unionByName(body)).persist()
         _write_batch(X.rejected_of(parsed), f"{base}/rejected", batch_id)
         rows = X.rows_of(parsed).withColumn("rules", validation_rules_where_present(F.col("present")))
         _write_batch(rows.filter(F.size("rules") > 0).select("file_name", "line_no", "rules"), f"{base}/quarantine", batch_id)
         _write_batch(rows.filter(F.size("rules") == 0).select("file_name", "line_no", *S.DATA_COLUMNS), f"{base}/typed", batch_id)
         parsed.unpersist()
+        batch.unpersist()
 
     return write
 

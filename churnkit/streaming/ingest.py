@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators.records import merge_late_labels, with_rules
 from churnkit.operators.scoring import score_raw
+from churnkit.sources.tables import read_if_present
 
 
 def file_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,10 +43,9 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    """All batches written so far; empty if there is none yet. A log that cannot be read raises."""
+    log = read_if_present(spark, folder)
+    return spark.createDataFrame([], schema + ", batch_id int") if log is None else log
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
