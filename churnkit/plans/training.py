@@ -347,13 +347,13 @@ def retrain_with_late_labels(spark: SparkSession, tables_dir: str, output_dir: s
     return params.select(F.lit(new_id).cast("bigint").alias("model_id"), "*")
 
 
-def train_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_minibatch(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """Preset 8 trained by shuffled mini-batch descent on prepare_features' train rows, stopping on val."""
     preset = _presets(spark, tables_dir)[STAGED_PRESET]
     clean = labelled(clean_records(tables.churn_records(spark, tables_dir)))
     feats, state = prepare_split(staged_split(clean, preset.seed))
     data, names = _training_table(spark, feats, state, "val", preset.seed)
-    run = run_for_preset(preset, len(names))
+    run = run_for_preset(preset, len(names), epochs=epochs)
     out = fresh_dir(spark, "minibatch-run")
     TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, [run], checkpoint=f"{out}/checkpoints").fit()
     TR.history_frame(spark, [run]).write.parquet(f"{out}/history")
