@@ -11,16 +11,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.functions.columns import indicator, log1p_or_null, minmax_scaled, value_or_null
 
-# Largest vocabulary a categorical column may have; beyond it fitting fails loudly
-# instead of building thousands of indicator columns.
-MAX_CATEGORIES = 1000
-
 
 @dataclass
 class FeatureState:
@@ -44,11 +40,11 @@ class FeatureState:
     def features(self) -> list[str]:
         return list(self.feature_order) if self.feature_order else list(self.scale.keys())
 
-    def source_of(self, feature: str) -> tuple[str, object]:
-        for name, col, v in self.indicator_features():
-            if name == feature:
-                return col, v
-        return feature, None
+    def sources(self) -> dict[str, tuple[str, object]]:
+        """Feature -> (source column, category); the category of a numeric feature is None."""
+        found = {f: (f, None) for f in self.features()}
+        found.update({name: (col, v) for name, col, v in self.indicator_features() if name in found})
+        return found
 
     # -- (de)serialisation ------------------------------------------------------
     @classmethod
@@ -132,60 +128,63 @@ def apply_state(df: DataFrame, state: FeatureState, keep: list[str] | None = Non
 
 def assemble(features: list[str], name: str = "features") -> Column:
     """Ordered double array; NULL when any element is NULL or NaN."""
-    arr = F.array(*[F.col(f).cast("double") for f in features])
+    return packed([F.col(f) for f in features], name)
+
+
+def packed(values: list[Column], name: str = "features") -> Column:
+    arr = F.array(*[v.cast("double") for v in values])
     bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x))
     return F.when(~bad, arr).alias(name)
 
 
 # -- fitting -------------------------------------------------------------------
+def distinct_categories(train: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, number, text) for each distinct non-null value: whole numbers in ``number``, all else in ``text``.
+
+    One distinct aggregation for all columns; no task gathers a vocabulary in a buffer.
+    """
+    whole = {n for n, t in train.dtypes if t in ("tinyint", "smallint", "int", "bigint")}
+    none = {"number": F.lit(None).cast("bigint"), "text": F.lit(None).cast("string")}
+    cells = []
+    for c in columns:
+        value = {"number": F.col(c).cast("bigint")} if c in whole else {"text": F.col(c).cast("string")}
+        cells.append(F.struct(F.lit(c).alias("column_name"), *[e.alias(k) for k, e in (none | value).items()]))
+    return train.select(F.inline(F.array(*cells))).where("number IS NOT NULL OR text IS NOT NULL").distinct()
+
+
 def fit_categories(train: DataFrame, columns: list[str] = S.CATEGORICAL_COLUMNS) -> dict:
-    """Sorted distinct non-null training values of each column, in one aggregation.
+    """Sorted distinct non-null training values of each column: numbers by value, text by code point.
 
-    ``collect_set`` runs map-side first, so only each partition's distinct values
-    travel; the vocabulary size is checked against ``MAX_CATEGORIES``.
+    The vocabularies are part of the model (each category is an input of its own),
+    so they come to the driver like its other parameters.
     """
     if not columns:
         return {}
-    row = train.agg(
-        *[F.slice(F.array_sort(F.collect_set(c)), 1, MAX_CATEGORIES + 1).alias(c) for c in columns]
-    ).first()
-    out = {}
-    for c in columns:
-        vals = list(row[c] or [])
-        if len(vals) > MAX_CATEGORIES:
-            raise ValueError(f"column {c} has more than {MAX_CATEGORIES} categories")
-        out[c] = vals
-    return out
+    found: dict = {c: [] for c in columns}
+    for name, number, text in distinct_categories(train, columns).collect():
+        found[name].append(text if number is None else number)
+    return {c: sorted(values) for c, values in found.items()}
 
 
 def categories_table(train: DataFrame, columns: list[str] = S.CATEGORICAL_COLUMNS) -> DataFrame:
-    """(column_name, position, category, kept) computed entirely in Spark."""
-    stacked = train.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("category")) for c in columns])
-        ).alias("kv")
-    ).select("kv.*")
-    vocab = stacked.filter(F.col("category").isNotNull()).groupBy("column_name").agg(
-        F.array_sort(F.collect_set("category")).alias("cats")
-    )
-    out = vocab.select("column_name", F.posexplode("cats").alias("position", "category"), F.size("cats").alias("_n"))
-    return out.select(
+    """(column_name, position, category, kept) of whole-number columns, computed entirely in Spark."""
+    by_column = Window.partitionBy("column_name")
+    ranked = distinct_categories(train, columns).select(
         "column_name",
-        F.col("position").cast("int").alias("position"),
-        "category",
-        ((F.col("position") > 0) | (F.col("_n") == 1)).alias("kept"),
+        (F.row_number().over(by_column.orderBy("number")) - 1).alias("position"),
+        F.col("number").alias("category"),
+        F.max("number").over(by_column).alias("_last"),
     )
+    only = (F.col("position") == 0) & (F.col("category") == F.col("_last"))
+    return ranked.select("column_name", "position", "category", ((F.col("position") > 0) | only).alias("kept"))
 
 
 def fit_minmax(train: DataFrame, expressions: dict[str, Column]) -> dict:
     """(min, range) of each expression over non-null values, in one aggregation."""
-    aggs = []
-    for name, e in expressions.items():
-        aggs += [F.min(e).alias(f"{name}__min"), F.max(e).alias(f"{name}__max")]
-    row = train.agg(*aggs).first()
+    bounds = [F.array(F.min(e), F.max(e)) for e in expressions.values()]
+    row = train.agg(F.array(*bounds)).first()[0] if bounds else []
     out = {}
-    for name in expressions:
-        lo, hi = row[f"{name}__min"], row[f"{name}__max"]
+    for name, (lo, hi) in zip(expressions, row):
         out[name] = (None, None) if lo is None else (float(lo), float(hi) - float(lo))
     return out
 
@@ -213,14 +212,18 @@ def fit_state(
 
 
 def state_table(spark, state: FeatureState) -> DataFrame:
-    """The fitted state as rows: feature, position, source_column, category, is_log, min, range."""
+    """The fitted state as rows: feature, position, source_column, category, category_text, is_log, min_value, value_range.
+
+    ``category`` holds whole-number categories, ``category_text`` those of text columns.
+    """
     rows = []
-    logs = set(state.log_columns)
+    logs, sources = set(state.log_columns), state.sources()
     for pos, feat in enumerate(state.features()):
-        src, cat = state.source_of(feat)
+        src, cat = sources[feat]
+        number, text = (None, cat) if isinstance(cat, str) else (None if cat is None else int(cat), None)
         lo, rng = state.scale.get(feat, (None, None))
-        rows.append((feat, pos, src, None if cat is None else int(cat), src in logs, lo, rng))
+        rows.append((feat, pos, src, number, text, src in logs, lo, rng))
     return spark.createDataFrame(
         rows,
-        "feature string, position int, source_column string, category bigint, is_log boolean, min_value double, value_range double",
+        "feature string, position int, source_column string, category bigint, category_text string, is_log boolean, min_value double, value_range double",
     )

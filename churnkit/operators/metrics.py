@@ -1,11 +1,12 @@
-"""Classification metrics over scored tables, each a single aggregation."""
+"""Classification metrics over scored tables: single aggregations, and a distributed ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import cross_entropy
+from churnkit.sources.workspace import materialize
 
 
 def _scored(df: DataFrame, label: str, p: str) -> DataFrame:
@@ -62,3 +63,27 @@ def confusion_matrix(df: DataFrame, label: str = "churn", p: str = "churn_probab
 def evaluation(df: DataFrame, group: list[str], label: str = "churn", p: str = "churn_probability", cls: str = "predicted_churn") -> DataFrame:
     """Per group: n_rows, accuracy_pct, log_loss, tn, fp, fn, tp."""
     return _scored(df, label, p).groupBy(*group).agg(*metric_aggregates(label, p, cls))
+
+
+def ranking_quality(df: DataFrame, group: list[str], label: str = "churn", p: str = "churn_probability") -> DataFrame:
+    """Per group: n_churn, n_stay and auc, the share of (churned, stayed) pairs ranked rightly, ties counting half.
+
+    No pair is formed and no group is sorted in one task. Rows are first counted per
+    distinct probability; those counts are range-partitioned, and each part only
+    needs the number of stayed rows in the parts below it.
+    """
+    y = F.col(label)
+    counts = _scored(df, label, p).groupBy(*group, F.col(p).alias("_p")).agg(F.count_if(y == 1).alias("_churn"), F.count_if(y == 0).alias("_stay"))
+    parts = counts.repartitionByRange(*group, "_p").withColumn("_part", F.spark_partition_id())
+    parts = materialize(parts, df.sparkSession, "ranked-probabilities")
+    earlier = Window.partitionBy(*group).orderBy("_part")
+    below = parts.groupBy(*group, "_part").agg(F.sum("_stay").alias("_in_part"))
+    below = below.select(*group, "_part", (F.sum("_in_part").over(earlier) - F.col("_in_part")).alias("_below"))
+    upto = F.sum("_stay").over(Window.partitionBy(*group, "_part").orderBy("_p"))
+    ranked = parts.withColumn("_upto", upto).join(below, [*group, "_part"])
+    lower = F.col("_below") + F.col("_upto") - F.col("_stay") / 2
+    totals = ranked.groupBy(*group).agg(
+        F.sum("_churn").alias("n_churn"), F.sum("_stay").alias("n_stay"), F.sum(F.col("_churn") * lower).alias("_right")
+    )
+    pairs = F.col("n_churn").cast("double") * F.col("n_stay")
+    return totals.select(*group, "n_churn", "n_stay", F.when(pairs > 0, F.col("_right") / pairs).alias("auc"))

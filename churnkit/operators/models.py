@@ -245,7 +245,7 @@ def load_model_config(configs: DataFrame) -> DataFrame:
     """One row per model and scale_params entry, with category, log flag and slope."""
     cfg_schema = (
         "struct<scale_params: map<string, array<double>>, "
-        "cat_params: array<struct<col: string, categories: array<bigint>>>, "
+        "cat_params: array<struct<col: string, categories: array<string>>>, "
         "cols_log: array<string>, feature_order: array<string>, negative_slope: double>"
     )
     # Keys of the scale_params object in their written order, for configs without feature_order.
@@ -268,7 +268,7 @@ def load_model_config(configs: DataFrame) -> DataFrame:
             lambda cp: F.transform(
                 cp["categories"],
                 lambda v: F.struct(
-                    F.concat(cp["col"], F.lit("_"), v.cast("string")).alias("name"), cp["col"].alias("col"), v.alias("cat")
+                    F.concat(cp["col"], F.lit("_"), v).alias("name"), cp["col"].alias("col"), v.alias("cat")
                 ),
             ),
         )
@@ -282,7 +282,7 @@ def load_model_config(configs: DataFrame) -> DataFrame:
         F.col("pair")[0].alias("min_value"),
         F.col("pair")[1].alias("value_range"),
         src.alias("source_column"),
-        F.get(match, 0)["cat"].alias("category"),
+        F.get(match, 0)["cat"].try_cast("bigint").alias("category"),
         F.coalesce(F.array_contains(F.col("c.cols_log"), src), F.lit(False)).alias("is_log"),
         F.coalesce(F.col("c.negative_slope"), F.lit(0.01)).alias("negative_slope"),
     )

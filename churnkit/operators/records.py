@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.functions.columns import missing
+from churnkit.sources.workspace import materialize
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -177,3 +178,19 @@ def label_coverage(merged: DataFrame) -> DataFrame:
         F.count_if(F.col("churn").isNull()).alias("n_unlabelled"),
         F.count_if(F.col("churn") == 1).alias("n_churn"),
     )
+
+
+def with_attributes(df: DataFrame, attributes: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Left join of ``attributes`` (one row per key), with keys that hold many rows kept out of the shuffle.
+
+    A key with more than one in ``share`` of the rows is hot. There are fewer than
+    ``share`` such keys, so their attributes are broadcast whatever the tables'
+    size; all other rows meet their attributes in an ordinary join. ``df`` is read
+    three times and should be a stored table.
+    """
+    least = df.count() / share
+    hot = df.groupBy(key).count().where(F.col("count") > least).where(F.col(key).isNotNull()).select(key)
+    hot = materialize(hot, df.sparkSession, "hot-keys")
+    few = F.broadcast(attributes.join(F.broadcast(hot), key, "left_semi"))
+    spread = df.join(F.broadcast(hot), key, "left_semi").join(few, key, "left")
+    return spread.unionByName(df.join(F.broadcast(hot), key, "left_anti").join(attributes, key, "left"))

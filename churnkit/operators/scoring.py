@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from churnkit.functions import network as _network_module
 from churnkit.functions import ship_by_value
 from churnkit.functions.network import Network, forward
-from churnkit.operators.features import FeatureState, scaled_feature_columns
+from churnkit.operators.features import FeatureState, raw_feature_columns, scaled_feature_columns
 
 
 def probability_udf(net: Network):
@@ -66,3 +66,50 @@ def score_raw(df: DataFrame, net: Network, state: FeatureState) -> DataFrame:
     p = probability_column(net, [feats[f] for f in state.features()])
     scored = df.withColumn("churn_probability", p)
     return scored.withColumn("predicted_churn", predicted_class(F.col("churn_probability")))
+
+
+def score_together(df: DataFrame, models: dict[str, tuple[Network, FeatureState]], keep: list[str]) -> DataFrame:
+    """``keep`` and one probability column per model, from a single pass through Python.
+
+    Each distinct unscaled feature is sent once, however many models read it;
+    every model scales its own inputs inside the task.
+    """
+    sent: dict[tuple, int] = {}
+    columns: list[Column] = []
+    inputs = []
+    for net, state in models.values():
+        raw, logs, sources = raw_feature_columns(df, state), set(state.log_columns), state.sources()
+        picked = []
+        for f in state.features():
+            key = (sources[f], f in logs)
+            if key not in sent:
+                sent[key] = len(columns)
+                columns.append(raw[f])
+            picked.append(sent[key])
+        low, spread = np.array([state.scale[f] for f in state.features()], dtype=float).T
+        inputs.append((net, picked, low, spread))
+    names = list(models)
+    probabilities = _probabilities_udf(inputs)(*columns)
+    scored = df.select(*keep, probabilities.alias("_p"))
+    value = lambda i: F.col("_p")[f"p{i}"]
+    return scored.select(*keep, *[F.when(~F.isnan(value(i)), value(i)).alias(n) for i, n in enumerate(names)])
+
+
+def _probabilities_udf(inputs: list[tuple[Network, list[int], np.ndarray, np.ndarray]]):
+    ship_by_value(_network_module)
+
+    @pandas_udf(", ".join(f"p{i} double" for i in range(len(inputs))))
+    def churn_probabilities(*cols: pd.Series) -> pd.DataFrame:
+        raw = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
+        out = {}
+        for i, (net, picked, low, spread) in enumerate(inputs):
+            x = raw[:, picked]
+            ok = ~np.isnan(x).any(axis=1)
+            scaled = np.where(spread == 0, 0.0, (x[ok] - low) / np.where(spread == 0, 1.0, spread))
+            p = np.full(len(x), np.nan)
+            if ok.any():
+                p[ok] = forward(net, scaled)
+            out[f"p{i}"] = p
+        return pd.DataFrame(out)
+
+    return churn_probabilities

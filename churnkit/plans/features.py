@@ -81,7 +81,7 @@ def fit_feature_state(spark: SparkSession, tables_dir: str, output_dir: str | No
     table = FT.state_table(spark, state)
     out = output_dir or fresh_dir(spark, "feature-state")
     table.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("category_text")
 
 
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------

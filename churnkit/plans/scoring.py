@@ -16,8 +16,8 @@ from churnkit.operators import metrics as M
 from churnkit.operators.features import apply_state, assemble, scaled_feature_columns
 from churnkit.operators.models import SavedModel, load_model, load_models, load_presets, validate_models
 from churnkit.operators.records import clean_records, current_records, labelled
-from churnkit.operators.scoring import predicted_class, probability_column, score_raw
-from churnkit.functions.columns import present
+from churnkit.operators.scoring import predicted_class, score_raw, score_together
+from churnkit.functions.columns import cross_entropy, present
 from churnkit.plans.landing import CLEAN_RECORDS_SQL, CURRENT_RECORDS_SQL
 from churnkit.sources import tables
 from churnkit.sources.workspace import fresh_dir
@@ -98,16 +98,12 @@ def valid_models(spark: SparkSession, tables_dir: str) -> list[SavedModel]:
 def score_with_models(df: DataFrame, models: list[SavedModel], keep: list[str]) -> DataFrame:
     """Long table (model_id, keep..., churn_probability, predicted_churn) from ONE scan.
 
-    Each model's features and probability are columns of one projection; the
-    result is unpivoted with ``inline``, so adding models adds no scans or shuffles.
+    All models score in one pass through Python, and the result is unpivoted with
+    ``inline``, so adding models adds no scans or shuffles.
     """
     if not models:
         return df.select(F.lit(0).cast("bigint").alias("model_id"), *keep, F.lit(0.0).alias("churn_probability"), F.lit(0).alias("predicted_churn")).where("false")
-    cols = []
-    for m in models:
-        feats = scaled_feature_columns(df, m.state)
-        cols.append(probability_column(m.network, [feats[f] for f in m.state.features()]).alias(f"_p{m.model_id}"))
-    wide = df.select(*keep, *cols)
+    wide = score_together(df, {f"_p{m.model_id}": (m.network, m.state) for m in models}, keep)
     pairs = F.array(*[F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.col(f"_p{m.model_id}").alias("churn_probability")) for m in models])
     long = wide.select(*keep, F.inline(pairs))
     return long.select("model_id", *keep, "churn_probability", predicted_class(F.col("churn_probability")).alias("predicted_churn"))
@@ -126,6 +122,35 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.evaluation(scored, ["model_id"])
 
 
+def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every valid model ranks churned above stayed records, whatever the decision threshold."""
+    scored = score_with_models(labelled(_clean(spark, tables_dir)), valid_models(spark, tables_dir), [S.LABEL])
+    return M.ranking_quality(scored, ["model_id"])
+
+
+def feature_influence(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per input of a saved model: its loss on labelled clean records once that input is held at its mean.
+
+    An input held at a constant only adds to the first layer's biases, so every
+    variant is a network of its own, and all of them score in one pass.
+    """
+    model = saved_model(spark, tables_dir, model_id)
+    rows = labelled(_clean(spark, tables_dir))
+    features = model.state.features()
+    scaled = scaled_feature_columns(rows, model.state)
+    means = rows.agg(F.array(*[F.avg(scaled[f]) for f in features])).first()[0]
+    variants = {"_base": (model.network, model.state)}
+    for i, mean in enumerate(means):
+        net = model.network.copy()
+        net.biases[0] = net.biases[0] + (mean or 0.0) * net.weights[0][i]
+        net.weights[0][i] = 0.0
+        variants[f"_{i}"] = (net, model.state)
+    wide = score_together(rows, variants, [S.LABEL])
+    losses = wide.agg(*[F.avg(cross_entropy(F.col(S.LABEL), F.col(v))).alias(v) for v in variants])
+    table = F.array(*[F.struct(F.lit(f).alias("feature"), F.col("_base").alias("base_log_loss"), F.col(f"_{i}").alias("log_loss")) for i, f in enumerate(features)])
+    return losses.select(F.inline(table))
+
+
 def latest_snapshot_scores(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Each subscriber's newest clean snapshot, scored.
 
@@ -142,6 +167,20 @@ def latest_snapshot_scores(spark: SparkSession, tables_dir: str, model_id: int =
     return scored.select("subscriber_id", S.RECORD_KEY, "snapshot_month", "churn_probability", "predicted_churn")
 
 
+def region_scores(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per home region and sales channel: subscribers, and how many of them a saved model expects to churn now.
+
+    Subscribers without attributes form groups of their own (null). The join meets
+    one row per subscriber on each side.
+    """
+    latest = latest_snapshot_scores(spark, tables_dir, model_id).select("subscriber_id", "churn_probability")
+    homes = tables.subscribers(spark, tables_dir).select("subscriber_id", "region", "sales_channel")
+    expected = F.sum("churn_probability")
+    return latest.join(homes, "subscriber_id", "left").groupBy("region", "sales_channel").agg(
+        F.count(F.lit(1)).alias("n_subscribers"), expected.alias("expected_churners"), (expected / F.count(F.lit(1))).alias("mean_probability")
+    )
+
+
 PREDICTION_COLUMNS = [c for c in S.RECORD_COLUMNS if c not in ("source_file", "loaded_at", "age_group")]
 
 
@@ -372,3 +411,10 @@ DRIFT_REPORT_SQL = (
     f"avg(CAST(x < 0 AS DOUBLE)) AS share_below_range, avg(CAST(x > 1 AS DOUBLE)) AS share_above_range, "
     f"avg(x) AS mean_scaled FROM ({_DRIFT_LONG_SQL}) GROUP BY ALL"
 )
+
+REGION_SCORES_SQL = (
+    "SELECT region, sales_channel, count(*) AS n_subscribers, sum(churn_probability) AS expected_churners, "
+    "sum(churn_probability) / count(*) AS mean_probability "
+    f"FROM ({LATEST_SNAPSHOT_SCORES_SQL}) LEFT JOIN (SELECT subscriber_id, region, sales_channel FROM subscribers) USING (subscriber_id) "
+    "GROUP BY region, sales_channel"
+)

@@ -39,6 +39,10 @@ def churn_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "churn_outcomes")
 
 
+def subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "subscribers")
+
+
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["churn_records", "churn_outcomes", "export_lines", "model_weights", "model_configs", "model_presets"]
+TABLES = ["churn_records", "churn_outcomes", "subscribers", "export_lines", "model_weights", "model_configs", "model_presets"]
 
 
 def data_root() -> str:
