@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +123,17 @@ def load_model(weights: DataFrame, configs: DataFrame, presets: DataFrame, model
     return SavedModel(model_id, net, state, preset_id)
 
 
+def load_model_folder(spark: SparkSession, folder: str) -> SavedModel:
+    """Load and check the model that a training job saved in ``folder``."""
+    meta = spark.read.parquet(f"{folder}/metadata").first()
+    model_id = meta["model_id"]
+    state, preset_id = load_config(spark.read.parquet(f"{folder}/configs"), model_id)
+    net = load_network(spark.read.parquet(f"{folder}/weights"), model_id, meta["activation"], float(meta["negative_slope"]))
+    if net.n_parameters != meta["n_parameters"] or net.widths[0] != len(state.features()):
+        raise ValueError(f"model {model_id}: its parameters do not match its description")
+    return SavedModel(model_id, net, state, preset_id)
+
+
 def load_models(weights: DataFrame, configs: DataFrame, presets: DataFrame, model_ids: list[int]) -> list[SavedModel]:
     """Load several models with one read of each model table (three small jobs in all)."""
     ids = [int(m) for m in model_ids]

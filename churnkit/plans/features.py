@@ -9,11 +9,12 @@ from churnkit import schema as S
 from churnkit.functions.columns import log1p_or_null, minmax_scaled
 from churnkit.operators import features as FT
 from churnkit.operators.models import load_config
-from churnkit.operators.records import clean_records, current_records, labelled
+from churnkit.operators.records import clean_records, current_records, labelled, with_attributes
 from churnkit.sources import tables
-from churnkit.sources.workspace import fresh_dir
+from churnkit.sources.workspace import fresh_dir, materialize
 
 STAGED_MODEL = 7007
+SUBSCRIBER_CATEGORIES = ["region", "sales_channel"]
 
 
 def _current(spark, tables_dir) -> DataFrame:
@@ -84,6 +85,20 @@ def fit_feature_state(spark: SparkSession, tables_dir: str, output_dir: str | No
     return spark.read.parquet(out).drop("category_text")
 
 
+def prepare_enriched_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scaled inputs from labelled clean records joined with their subscribers' region and sales channel.
+
+    Text categories become indicators like the codes do. The fitted state
+    (categories, order, scaling) is saved for later scoring.
+    """
+    clean = materialize(labelled(clean_records(tables.churn_records(spark, tables_dir))), spark, "labelled-records")
+    homes = tables.subscribers(spark, tables_dir).select("subscriber_id", *SUBSCRIBER_CATEGORIES)
+    rows = materialize(with_attributes(clean, homes, "subscriber_id"), spark, "enriched-records")
+    state = FT.fit_state(rows, categorical=S.CATEGORICAL_COLUMNS + SUBSCRIBER_CATEGORIES)
+    FT.state_table(spark, state).write.parquet(output_dir or fresh_dir(spark, "enriched-state"))
+    return rows.select(S.RECORD_KEY, FT.packed(list(FT.scaled_feature_columns(rows, state).values())))
+
+
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------
 _CURRENT = (
     "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS _rn "

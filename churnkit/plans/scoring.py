@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators import metrics as M
 from churnkit.operators.features import apply_state, assemble, scaled_feature_columns
-from churnkit.operators.models import SavedModel, load_model, load_models, load_presets, validate_models
+from churnkit.operators.models import SavedModel, load_model, load_model_folder, load_models, load_presets, validate_models
 from churnkit.operators.records import clean_records, current_records, labelled
 from churnkit.operators.scoring import predicted_class, score_raw, score_together
 from churnkit.functions.columns import cross_entropy, present
@@ -27,8 +27,14 @@ log = logging.getLogger(__name__)
 DEFAULT_MODEL = 7007
 
 
-def saved_model(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> SavedModel:
-    """Load and check one saved model; raises on bad shapes or non-finite values."""
+def saved_model(spark: SparkSession, tables_dir: str, model_id: int | str = DEFAULT_MODEL) -> SavedModel:
+    """Load and check one saved model; raises on bad shapes or non-finite values.
+
+    ``model_id`` names a model of the landed tables, or is the folder a training
+    job saved its model in. Every job here that takes a model takes either.
+    """
+    if isinstance(model_id, str):
+        return load_model_folder(spark, model_id)
     return load_model(
         tables.model_weights(spark, tables_dir),
         tables.model_configs(spark, tables_dir),
@@ -184,10 +190,13 @@ def region_scores(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_
 PREDICTION_COLUMNS = [c for c in S.RECORD_COLUMNS if c not in ("source_file", "loaded_at", "age_group")]
 
 
-def score_current(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+def score_current(spark: SparkSession, tables_dir: str, model_id: int | str = DEFAULT_MODEL) -> DataFrame:
     """Current records less age_group with churn_probability and predicted_churn."""
-    model = saved_model(spark, tables_dir, model_id)
-    scored = score_raw(_current(spark, tables_dir), model.network, model.state)
+    return predictions(_current(spark, tables_dir), saved_model(spark, tables_dir, model_id))
+
+
+def predictions(records: DataFrame, model: SavedModel) -> DataFrame:
+    scored = score_raw(records, model.network, model.state)
     return scored.select(*PREDICTION_COLUMNS, "predicted_churn", "churn_probability")
 
 
@@ -204,7 +213,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def batch_inference(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL, output_dir: str | None = None) -> DataFrame:
+def batch_inference(spark: SparkSession, tables_dir: str, model_id: int | str = DEFAULT_MODEL, output_dir: str | None = None) -> DataFrame:
     """Validate a saved model, score every current record, report accuracy, write predictions.
 
     The model is checked before use (missing tensors, shapes, non-finite values).
@@ -212,7 +221,12 @@ def batch_inference(spark: SparkSession, tables_dir: str, model_id: int = DEFAUL
     Returns the scored rows (raw columns less age_group, plus the two outputs).
     """
     scored = score_current(spark, tables_dir, model_id)
-    out = output_dir or fresh_dir(spark, "predictions")
+    return store_predictions(scored, output_dir or fresh_dir(spark, "predictions"))
+
+
+def store_predictions(scored: DataFrame, out: str) -> DataFrame:
+    """Write predictions and their accuracy under ``out``, and return the predictions as written."""
+    spark = scored.sparkSession
     write_predictions(scored, f"{out}/predictions")
     written = read_predictions(spark, f"{out}/predictions")
     report = M.accuracy(written)

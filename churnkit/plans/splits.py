@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnkit import schema as S
 from churnkit.operators.dedup import drop_duplicates
@@ -89,20 +90,28 @@ def isolate_holdout(spark: SparkSession, tables_dir: str, output_dir: str | None
     Per-class counts of each side are written next to them. Returns every labelled
     current record with its split.
     """
-    split = holdout(_labelled_current(spark, tables_dir), rest="train_source").select(
-        *[c for c in S.RECORD_COLUMNS if c not in ("source_file", "loaded_at")], "split"
-    )
-    out = output_dir or fresh_dir(spark, "holdout")
-    split.write.partitionBy("split").option("header", True).csv(out)
-    back = spark.read.option("header", True).schema(_csv_schema()).csv(out)
+    back = store_holdout(_labelled_current(spark, tables_dir), output_dir or fresh_dir(spark, "holdout"))
+    return back.drop("source_file", S.LOAD_TIME)
+
+
+# Headed CSV that keeps microseconds, quotes and outer spaces.
+RECORD_CSV = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def store_holdout(records: DataFrame, out: str) -> DataFrame:
+    """Split off the per-class holdout, write both sides to ``out`` with all columns, and return what was written."""
+    spark = records.sparkSession
+    split = holdout(records, rest="train_source").select(*S.RECORD_COLUMNS, "split")
+    split.write.partitionBy("split").options(**RECORD_CSV).csv(out)
+    back = spark.read.options(**RECORD_CSV).schema(StructType(S.RECORD_SCHEMA.fields + [StructField("split", StringType())])).csv(out)
     back.groupBy("split", S.LABEL).count().write.option("header", True).csv(out + "-counts")
-    return back.select(*[c for c in S.RECORD_COLUMNS if c not in ("source_file", "loaded_at")], "split")
-
-
-def _csv_schema() -> str:
-    cols = [c for c in S.RECORD_COLUMNS if c not in ("source_file", "loaded_at")]
-    types = {"snapshot_month": "date", "customer_value": "double"}
-    return ", ".join(f"{c} {types.get(c, 'bigint')}" for c in cols)
+    return back
 
 
 def split_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

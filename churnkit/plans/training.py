@@ -18,10 +18,10 @@ from churnkit.operators import training as TR
 from churnkit.operators.dedup import drop_duplicates
 from churnkit.operators.features import FeatureState, apply_state, assemble, fit_state, state_table
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels, validation_rules
-from churnkit.operators.scoring import probability_column, predicted_class, score_raw
+from churnkit.operators.scoring import predicted_class, probability_column, score_raw, score_together
 from churnkit.operators.split import exact_split
-from churnkit.plans.scoring import saved_model
-from churnkit.plans.splits import SEED, experiment_split_of, holdout, staged_split
+from churnkit.plans.scoring import predictions, saved_model, store_predictions
+from churnkit.plans.splits import SEED, experiment_split_of, holdout, staged_split, store_holdout
 from churnkit.sources import tables
 from churnkit.sources.workspace import fresh_dir, materialize
 
@@ -179,21 +179,12 @@ def save_model(spark: SparkSession, path: str, model_id: int, preset_id: int, ne
         history.write.parquet(f"{path}/history")
 
 
-def load_saved(spark: SparkSession, path: str, model_id: int) -> MD.SavedModel:
-    weights = spark.read.parquet(f"{path}/weights")
-    configs = spark.read.parquet(f"{path}/configs")
-    meta = spark.read.parquet(f"{path}/metadata").filter(F.col("model_id") == model_id).first()
-    state, preset_id = MD.load_config(configs, model_id)
-    net = MD.load_network(weights, model_id, meta["activation"], float(meta["negative_slope"]))
-    return MD.SavedModel(model_id, net, state, preset_id)
-
-
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_id: int = 7007) -> DataFrame:
     """Save a model's tensors and preprocessing state as tables in a fresh folder, reload, return parameters."""
     model = saved_model(spark, tables_dir, model_id)
     path = fresh_dir(spark, "model-roundtrip")
     save_model(spark, path, model_id, model.preset_id, model.network, model.state)
-    back = load_saved(spark, path, model_id)
+    back = MD.load_model_folder(spark, path)
     if not np.allclose(back.network.flat(), model.network.flat(), rtol=0, atol=0):
         raise ValueError("reloaded parameters differ from the saved ones")
     reloaded = spark.read.parquet(f"{path}/weights").filter(F.col("model_id") == model_id)
@@ -281,25 +272,34 @@ def staged_training_split(current: DataFrame, seed: int = SEED, val_fraction: fl
     """
     held = holdout(labelled(current), rest="train_source")
     test = held.filter(F.col("split") == "test").drop("split")
-    source = held.filter(F.col("split") == "train_source").drop("split")
+    return source_split(held.filter(F.col("split") == "train_source").drop("split"), seed, val_fraction), test
+
+
+def source_split(source: DataFrame, seed: int = SEED, val_fraction: float = 0.176) -> DataFrame:
+    """The clean, de-duplicated rows of a training source, a share of each class marked for validation."""
     source = source.filter(F.size(validation_rules(source.columns)) == 0)
     source = drop_duplicates(source, S.DATA_COLUMNS, [S.RECORD_KEY]).drop("age_group")
-    split = exact_split(source, S.LABEL, S.RECORD_KEY, val_fraction, seed, "val", "val", "train")
-    return split, test
+    return exact_split(source, S.LABEL, S.RECORD_KEY, val_fraction, seed, "val", "val", "train")
 
 
 def _train_staged(spark: SparkSession, current: DataFrame, tables_dir: str, out: str, model_id: int, stop_after: int | None = None, resume: bool = False) -> tuple[TR.ModelRun, FeatureState, DataFrame]:
     preset = _presets(spark, tables_dir)[STAGED_PRESET]
     split, test = staged_training_split(current, preset.seed, preset.val_fraction or 0.176)
+    run, state = _fit_preset(spark, preset, split, out, None, stop_after, resume)
+    return run, state, test
+
+
+def _fit_preset(spark: SparkSession, preset: MD.Preset, split: DataFrame, out: str, epochs: int | None = None, stop_after: int | None = None, resume: bool = False) -> tuple[TR.ModelRun, FeatureState]:
+    """Prepare the features of a train/val split and train ``preset`` on them; checkpoints go under ``out``."""
     feats, state = prepare_split(split)
     data, names = _training_table(spark, feats, state, "val", preset.seed)
-    run = run_for_preset(preset, len(names))
+    run = run_for_preset(preset, len(names), epochs=epochs)
     trainer = TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, [run], checkpoint=f"{out}/checkpoints")
     if resume:
         trainer.restore_latest()
     trainer.fit(stop_after=stop_after)
     data.unpersist()
-    return run, state, test
+    return run, state
 
 
 def _save_and_report(spark, out, model_id, run, state, test) -> DataFrame:
@@ -347,6 +347,44 @@ def retrain_with_late_labels(spark: SparkSession, tables_dir: str, output_dir: s
     return params.select(F.lit(new_id).cast("bigint").alias("model_id"), "*")
 
 
+def train_and_deploy(spark: SparkSession, tables_dir: str, model_id: int = 9003, epochs: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """Isolate a test set, train on the rest, save the model, then reload it and score the isolated records.
+
+    Training reads only the written training source; scoring reads only the saved
+    model and the written test set, as a deployment would. Under ``output_dir``:
+    ``holdout`` (both sides, headed CSV), ``model``, and ``inference`` (the
+    predictions, and their row count and accuracy).
+    """
+    out = output_dir or fresh_dir(spark, "deployment")
+    preset = _presets(spark, tables_dir)[STAGED_PRESET]
+    held = store_holdout(labelled(current_records(tables.churn_records(spark, tables_dir))), f"{out}/holdout")
+    split = source_split(held.where("split = 'train_source'").drop("split"), preset.seed, preset.val_fraction or 0.176)
+    run, state = _fit_preset(spark, preset, split, out, epochs)
+    save_model(spark, f"{out}/model", model_id, STAGED_PRESET, _final_network(run), state, TR.history_frame(spark, [run]), {"stop_epoch": run.stop_epoch})
+    model = saved_model(spark, tables_dir, f"{out}/model")
+    scored = store_predictions(predictions(held.where("split = 'test'"), model), f"{out}/inference")
+    return scored.select(S.RECORD_KEY, S.LABEL, "churn_probability", "predicted_churn")
+
+
+def backtest_months(
+    spark: SparkSession, tables_dir: str, last_month: str = "2025-04-01", model_id: int = 9004, epochs: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the snapshot months up to ``last_month`` and measure how well each later month is predicted.
+
+    The model and its history are saved under ``output_dir``.
+    """
+    out = output_dir or fresh_dir(spark, "backtest")
+    preset = _presets(spark, tables_dir)[STAGED_PRESET]
+    clean = materialize(labelled(clean_records(tables.churn_records(spark, tables_dir))), spark, "labelled-records")
+    known = F.col("snapshot_month") <= F.lit(last_month).cast("date")
+    run, state = _fit_preset(spark, preset, source_split(clean.where(known), preset.seed, preset.val_fraction or 0.176), out, epochs)
+    net = _final_network(run)
+    save_model(spark, out, model_id, STAGED_PRESET, net, state, TR.history_frame(spark, [run]), {"last_month": last_month})
+    months = M.evaluation(score_raw(clean.where(~known), net, state), ["snapshot_month"])
+    larger = F.greatest(F.col("tn") + F.col("fp"), F.col("fn") + F.col("tp"))
+    return months.select("snapshot_month", "n_rows", (F.lit(100.0) * larger / F.col("n_rows")).alias("majority_pct"), "accuracy_pct", "log_loss")
+
+
 def train_minibatch(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """Preset 8 trained by shuffled mini-batch descent on prepare_features' train rows, stopping on val."""
     preset = _presets(spark, tables_dir)[STAGED_PRESET]
@@ -426,8 +464,8 @@ def _experiment_data(spark, tables_dir, seed=SEED):
 def _evaluate_networks(feats: DataFrame, state: FeatureState, nets: dict[str, Network], split_name: str = "test") -> DataFrame:
     """Per model: n_rows, accuracy, log loss and confusion counts on ``split_name`` rows, in one scan."""
     rows = feats.filter(F.col("split") == split_name)
-    cols = [probability_column(net, [F.col(f) for f in state.features()]).alias(f"_p_{name}") for name, net in nets.items()]
-    wide = rows.select(S.LABEL, *cols)
+    scaled = FeatureState(scale={f: (0.0, 1.0) for f in state.features()})  # the rows hold scaled features already
+    wide = score_together(rows, {f"_p_{name}": (net, scaled) for name, net in nets.items()}, [S.LABEL])
     pairs = F.array(*[F.struct(F.lit(name).alias("model"), F.col(f"_p_{name}").alias("churn_probability")) for name in nets])
     long = wide.select(S.LABEL, F.inline(pairs)).withColumn("predicted_churn", predicted_class(F.col("churn_probability")))
     return M.evaluation(long, ["model"])
