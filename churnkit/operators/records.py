@@ -107,14 +107,6 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.filter(F.col(S.LABEL).isNotNull())
 
 
-def upsert_records(records: DataFrame) -> DataFrame:
-    """Merge redeliveries and corrections: one row per record_id, latest load wins.
-
-    Order-independent and idempotent: the result depends only on the set of rows.
-    """
-    return current_records(records)
-
-
 def latest_decisions(outcomes: DataFrame) -> DataFrame:
     """Per record_id, the latest decision with a non-null label."""
     return (

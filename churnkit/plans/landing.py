@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from churnkit import schema as S
 from churnkit.operators import dedup, history, outliers, profile, records
 from churnkit.sources import tables
+from churnkit.sources.workspace import fresh_dir
+from churnkit.streaming import ingest
 
 
 def _records(spark, tables_dir) -> DataFrame:
@@ -81,24 +83,35 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- quality and merges ----------------------------------------------------------
-def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct load breaking a domain rule, with the sorted rule names."""
-    return records.validate_records(_records(spark, tables_dir))
+def validate_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each distinct load breaking a domain rule, with the sorted rule names.
+
+    The rows themselves are written to a quarantine table under ``output_dir``.
+    """
+    broken = records.with_rules(_records(spark, tables_dir)).where(F.size("rules") > 0)
+    broken = broken.dropDuplicates([S.RECORD_KEY, S.LOAD_TIME])
+    out = output_dir or fresh_dir(spark, "quarantine")
+    broken.write.parquet(out)
+    return spark.read.parquet(out).select(S.RECORD_KEY, S.LOAD_TIME, "rules")
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.quarantine_summary(records.validate_records(_records(spark, tables_dir)), spark)
 
 
-def upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current version per record_id: the latest load wins."""
-    return records.upsert_records(_records(spark, tables_dir)).select(*S.RECORD_COLUMNS)
+def upsert_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed loads into the record table in ``target``: per record_id the latest load wins."""
+    target = target or fresh_dir(spark, "record-table")
+    ingest.record_table(target).merge(_records(spark, tables_dir))
+    return ingest.current_table(spark, target)
 
 
-def merge_late_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = records.current_records(_records(spark, tables_dir)).select(S.RECORD_KEY, "churn")
-    merged = records.merge_late_labels(cur, tables.churn_outcomes(spark, tables_dir))
-    return merged.select(S.RECORD_KEY, "churn", "label_source", "decided_at")
+def merge_late_labels(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed loads and label decisions into ``target``; a record without a label takes its latest decision."""
+    target = target or fresh_dir(spark, "record-table")
+    ingest.record_table(target).merge(_records(spark, tables_dir))
+    ingest.decision_table(target).merge(ingest.decided(tables.churn_outcomes(spark, tables_dir)))
+    return ingest.labelled_current(spark, target).select(S.RECORD_KEY, "churn", "label_source", "decided_at")
 
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

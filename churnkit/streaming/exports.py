@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.sources import exports as X
-from churnkit.streaming.ingest import _write_batch, file_source, latest_per_key, read_log, run
+from churnkit.sources.merged import latest_per_key, read_log, write_batch
+from churnkit.streaming.ingest import file_source, run
 
 LINES_DDL = "file_name string, line_no bigint, line string"
 TYPED_DDL = "file_name string, line_no bigint, " + ", ".join(
@@ -35,14 +36,14 @@ def export_batch_writer(base: str):
         released = earlier("waiting").join(fresh, "file_name", "left_semi")
         header_lines = known.unionByName(fresh)
         body = batch.where("line_no > 1").unionByName(released)
-        _write_batch(fresh, f"{base}/headers", batch_id)
-        _write_batch(body.join(header_lines, "file_name", "left_anti"), f"{base}/waiting", batch_id)
+        write_batch(fresh, f"{base}/headers", batch_id)
+        write_batch(body.join(header_lines, "file_name", "left_anti"), f"{base}/waiting", batch_id)
         # The lines are parsed once and kept while their three outputs are written.
         parsed = X.parse_lines(header_lines.unionByName(body)).persist()
-        _write_batch(X.rejected_of(parsed), f"{base}/rejected", batch_id)
+        write_batch(X.rejected_of(parsed), f"{base}/rejected", batch_id)
         rows = X.rows_of(parsed).withColumn("rules", validation_rules_where_present(F.col("present")))
-        _write_batch(rows.filter(F.size("rules") > 0).select("file_name", "line_no", "rules"), f"{base}/quarantine", batch_id)
-        _write_batch(rows.filter(F.size("rules") == 0).select("file_name", "line_no", *S.DATA_COLUMNS), f"{base}/typed", batch_id)
+        write_batch(rows.filter(F.size("rules") > 0).select("file_name", "line_no", "rules"), f"{base}/quarantine", batch_id)
+        write_batch(rows.filter(F.size("rules") == 0).select("file_name", "line_no", *S.DATA_COLUMNS), f"{base}/typed", batch_id)
         parsed.unpersist()
         batch.unpersist()
 

@@ -1,12 +1,9 @@
 """Structured Streaming ingestion and scoring.
 
-Each stream writes micro-batches with ``foreachBatch`` into folders keyed by
-batch id (``.../batch_id=N``), overwriting that one folder. A batch replayed
-after a crash therefore replaces its own output instead of adding to it, and
-together with the checkpointed source offsets every input row is applied
-once. The current table is the latest version per key over all batch
-folders (merge on read), which makes the result independent of how the input
-was split into batches and of restarts. ``compact`` rewrites it as one snapshot.
+Each stream merges its micro-batches with ``foreachBatch`` into a merged table
+(see ``sources.merged``), or writes them into folders keyed by batch id. A batch
+replayed after a crash replaces its own output instead of adding to it, and
+together with the checkpointed source offsets every input row is applied once.
 
 Streams run with ``availableNow`` by default (process what has landed, then
 stop); pass a processing-time trigger to keep them running.
@@ -14,15 +11,13 @@ stop); pass a processing-time trigger to keep them running.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators.records import merge_late_labels, with_rules
 from churnkit.operators.scoring import score_raw
-from churnkit.sources.tables import read_if_present
+from churnkit.sources.merged import MergedTable, write_batch
 
 
 def file_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,21 +33,6 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
-
-
-def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batches written so far; empty if there is none yet. A log that cannot be read raises."""
-    log = read_if_present(spark, folder)
-    return spark.createDataFrame([], schema + ", batch_id int") if log is None else log
-
-
-def latest_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def run(query_builder, checkpoint: str, trigger: dict | None = None):
     """Start a stream with its checkpoint; with the default trigger, wait until it has drained."""
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -70,45 +50,42 @@ def run(query_builder, checkpoint: str, trigger: dict | None = None):
 RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RECORD_SCHEMA.fields)
 
 
+def record_table(base: str) -> MergedTable:
+    return MergedTable(f"{base}/records", RECORD_DDL, S.RECORD_KEY, S.LOAD_TIME)
+
+
 def record_batch_writer(base: str):
     """foreachBatch function: quarantine rule-breaking rows, log the newest valid version per record."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = with_rules(batch)
-        _write_batch(checked.filter(F.size("rules") > 0).select(*S.RECORD_COLUMNS, "rules"), f"{base}/quarantine", batch_id)
-        valid = checked.filter(F.size("rules") == 0).drop("rules")
-        newest = latest_per_key(valid, [S.RECORD_KEY], [F.col(S.LOAD_TIME).desc()])
-        _write_batch(newest, f"{base}/changes", batch_id)
+        write_batch(checked.filter(F.size("rules") > 0).select(*S.RECORD_COLUMNS, "rules"), f"{base}/quarantine", batch_id)
+        record_table(base).merge(checked.filter(F.size("rules") == 0).drop("rules"), batch_id)
 
     return write
 
 
 def ingest_records(spark: SparkSession, source: str, base: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Stream snapshot records from ``source`` into ``base`` (changes, quarantine, checkpoint)."""
+    """Stream snapshot records from ``source`` into ``base`` (records, quarantine, checkpoint)."""
     stream = file_source(spark, source, S.RECORD_SCHEMA, max_files_per_trigger)
     return run(stream.writeStream.foreachBatch(record_batch_writer(base)), f"{base}/_checkpoint", trigger)
 
 
 def current_table(spark: SparkSession, base: str) -> DataFrame:
     """The upserted table: per record_id, its valid version with the greatest loaded_at."""
-    changes = read_log(spark, f"{base}/changes", RECORD_DDL)
-    return latest_per_key(changes, [S.RECORD_KEY], [F.col(S.LOAD_TIME).desc(), F.col("batch_id").desc()]).select(*S.RECORD_COLUMNS)
+    return record_table(base).current(spark).select(*S.RECORD_COLUMNS)
 
 
-def compact(spark: SparkSession, base: str, version: int) -> str:
-    """Write the current table as one snapshot under ``base/snapshot/v=<version>``."""
-    path = f"{base}/snapshot/v={version}"
-    current_table(spark, base).write.mode("overwrite").parquet(path)
-    return path
+# -- scores ---------------------------------------------------------------------------
+def score_table(base: str) -> MergedTable:
+    return MergedTable(f"{base}/scores", "record_id bigint, loaded_at timestamp, churn_probability double, predicted_churn int", S.RECORD_KEY, S.LOAD_TIME)
 
 
-# -- scores ---------------------------------------------------------------------------
 def score_batch_writer(base: str, model):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = with_rules(batch).filter(F.size("rules") == 0).drop("rules")
-        newest = latest_per_key(valid, [S.RECORD_KEY], [F.col(S.LOAD_TIME).desc()])
-        scored = score_raw(newest, model.network, model.state).select(S.RECORD_KEY, S.LOAD_TIME, "churn_probability", "predicted_churn")
-        _write_batch(scored, f"{base}/scores", batch_id)
+        scored = score_raw(valid, model.network, model.state).select(S.RECORD_KEY, S.LOAD_TIME, "churn_probability", "predicted_churn")
+        score_table(base).merge(scored, batch_id)
 
     return write
 
@@ -120,19 +97,24 @@ def score_records(spark: SparkSession, source: str, base: str, model, trigger: d
 
 
 def current_scores(spark: SparkSession, base: str) -> DataFrame:
-    scores = read_log(spark, f"{base}/scores", "record_id bigint, loaded_at timestamp, churn_probability double, predicted_churn int")
-    return latest_per_key(scores, [S.RECORD_KEY], [F.col(S.LOAD_TIME).desc(), F.col("batch_id").desc()]).select(
-        S.RECORD_KEY, S.LOAD_TIME, "churn_probability", "predicted_churn"
-    )
+    return score_table(base).current(spark)
 
 
 # -- late label decisions ---------------------------------------------------------------
 OUTCOME_DDL = "record_id bigint, churn bigint, decided_at timestamp, source string"
 
 
+def decision_table(base: str) -> MergedTable:
+    return MergedTable(f"{base}/decisions", OUTCOME_DDL, S.RECORD_KEY, "decided_at")
+
+
+def decided(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("churn IS NOT NULL").select("record_id", "churn", "decided_at", "source")
+
+
 def outcome_batch_writer(base: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("record_id", "churn", "decided_at", "source"), f"{base}/outcomes", batch_id)
+        decision_table(base).merge(decided(batch), batch_id)
 
     return write
 
@@ -144,5 +126,4 @@ def ingest_outcomes(spark: SparkSession, source: str, base: str, schema, trigger
 
 def labelled_current(spark: SparkSession, base: str) -> DataFrame:
     """Current valid records with labels filled from the streamed decisions (latest decision wins)."""
-    outcomes = read_log(spark, f"{base}/outcomes", OUTCOME_DDL).drop("batch_id")
-    return merge_late_labels(current_table(spark, base), outcomes)
+    return merge_late_labels(current_table(spark, base), decision_table(base).current(spark))

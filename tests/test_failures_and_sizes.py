@@ -15,9 +15,8 @@ from churnkit.operators import models, profile
 from churnkit.operators.training import SHARDS, ModelRun, Trainer, fit_sample
 from churnkit.functions.network import he_initialised
 from churnkit.plans import scoring, splits, training
-from churnkit.sources import tables
+from churnkit.sources import merged, tables
 from churnkit.streaming import exports as SX
-from churnkit.streaming import ingest as SI
 
 
 def _corrupt(folder: str) -> str:
@@ -30,9 +29,9 @@ def _corrupt(folder: str) -> str:
 
 def test_a_missing_log_is_empty_and_a_corrupt_one_raises(spark):
     base = tempfile.mkdtemp(prefix="log-")
-    assert SI.read_log(spark, f"{base}/none", "a int").count() == 0
+    assert merged.read_log(spark, f"{base}/none", "a int").count() == 0
     with pytest.raises(Exception):
-        SI.read_log(spark, _corrupt(f"{base}/changes"), "a int").count()
+        merged.read_log(spark, _corrupt(f"{base}/changes"), "a int").count()
 
 
 def test_a_corrupt_training_checkpoint_raises(spark):
