@@ -11,7 +11,7 @@ from churnkit.functions.network import cross_entropy, forward
 from churnkit.operators import metrics as M
 from churnkit.operators.features import FeatureState, apply_state, categories_table, fit_state, state_table
 from churnkit.operators.records import with_attributes
-from churnkit.plans import scoring
+from churnkit.plans import scoring, training
 
 
 def test_all_models_score_in_one_pass_as_each_does_alone(spark, small_dir):
@@ -85,3 +85,13 @@ def test_attributes_join_hot_keys_and_missing_keys(spark):
     got = with_attributes(df, names, "key")
     want = df.join(names, "key", "left").select(*got.columns)
     assert got.count() == 5000 and got.exceptAll(want).count() == 0
+
+
+def test_networks_compared_on_scaled_features_score_like_one_alone(spark, small_dir):
+    model = scoring.saved_model(spark, small_dir)
+    rows = scoring.labelled(scoring._clean(spark, small_dir)).withColumn("split", F.lit("test"))
+    feats = apply_state(rows, model.state, keep=[S.LABEL, "split"])
+    got = training._evaluate_networks(feats, model.state, {"a": model.network, "b": scoring.saved_model(spark, small_dir, 7004).network})
+    losses = {r["model"]: r["log_loss"] for r in got.collect()}
+    assert sorted(losses) == ["a", "b"]
+    assert losses["a"] == pytest.approx(scoring.log_loss(spark, small_dir).first()["log_loss"], abs=1e-9)
