@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
+CODE_POINTS = 0x110000
 # Scripts by the first code point of each range; everything from one start to the next has that script.
 SCRIPT_STARTS = {
     0x0000: "latin",
@@ -77,15 +78,15 @@ class Words:
 
 
 def letter_table() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point of the basic plane: its lower-case letter (0 if it is no letter), and its script."""
-    lower = np.zeros(1 << 16, np.uint32)
-    for i in range(1 << 16):
+    """For each code point: its lower-case letter (0 if it is no letter), and its script."""
+    lower = np.zeros(CODE_POINTS, np.uint32)
+    for i in range(CODE_POINTS):
         c = chr(i)
         if c.isalpha():
             lower[i] = ord(c.lower()[0])
     bounds = np.array(list(SCRIPT_STARTS))
     names = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()], np.int16)
-    return lower, names[np.searchsorted(bounds, np.arange(1 << 16), side="right") - 1]
+    return lower, names[np.searchsorted(bounds, np.arange(CODE_POINTS), side="right") - 1]
 
 
 def words_of(texts: list[str], tables: tuple[np.ndarray, np.ndarray]) -> Words:
@@ -93,7 +94,7 @@ def words_of(texts: list[str], tables: tuple[np.ndarray, np.ndarray]) -> Words:
     lower, scripts = tables
     points = np.frombuffer("\0".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     points = np.concatenate([[0], points, [0]]).astype(np.uint32)
-    low = np.where(points < 1 << 16, lower[points & 0xFFFF], points)  # beyond the basic plane all counts as letters
+    low = lower[points]
     is_letter = low > 0
     starts = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
     at = np.flatnonzero(is_letter)
@@ -108,7 +109,7 @@ def words_of(texts: list[str], tables: tuple[np.ndarray, np.ndarray]) -> Words:
         doc=np.searchsorted(ends, starts - 1, side="right"),
         letters=np.diff(np.append(first, len(at))),
         trigrams=(mixed >> np.uint32(16)).astype(np.int64),
-        script=np.where(points[starts] < 1 << 16, scripts[points[starts] & 0xFFFF], SCRIPTS.index("other")),
+        script=scripts[points[starts]],
     )
 
 

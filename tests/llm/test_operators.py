@@ -206,6 +206,17 @@ def test_language_of_mixed_texts(spark):
     assert language_id.spans(say("bb", 20) + " " + say("aa", 15), model).values.tolist() == [["bb", 20], ["aa", 15]]
 
 
+def test_emoji_are_no_letters_in_any_text(spark):
+    rows = [(i, t, x) for i, (t, x) in enumerate([("kolo mesto voda", "aa"), ("wunder schiff haus", "bb")] * 5)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    smile, bold = "\U0001f600", "\U0001d400"  # a picture, and a letter that is as far beyond the first 65,536 code points
+    got = by_id(language_id.identify(documents(spark, [smile * 3, f"{smile} 12 {smile}", f"kolo {smile * 9} mesto", bold]), model))
+    assert [(got[i]["lang_pred"], got[i]["score"]) for i in (0, 1)] == [("und", 0), ("und", 0)]
+    assert (got[2]["lang_pred"], got[2]["score"]) == ("aa", 1) and got[3]["lang_pred"] != "und"
+    count = lambda text: language_id.words_of([text], language_id.letter_table()).letters.sum()
+    assert count(f"kolo {smile * 9} mesto") == count("kolo mesto") == 9
+
+
 def test_mention_of_a_group_is_not_toxic(spark):
     rng = random.Random(1)
     plain = ["walk", "green", "table", "river", "music", "paper", "stone", "cloud", "light"]
