@@ -4,7 +4,8 @@ A rotation of the vectors' principal axes is learned so that the signs of the
 rotated values form balanced binary codes that keep angles. Each code is cut
 into substrings; vectors that agree in a whole substring meet in that
 substring's table, and are then ranked by the cosine of the original vectors in
-double precision. Several rotations give more tables, and so a higher recall.
+double precision. Several rotations give more tables, and so a higher recall;
+short vectors, and vectors with much in common, need more of them.
 
 The rotations are fitted on a bounded sample (``fit_rows``); every vector is
 indexed. Equal vectors are joined first, so copies never meet one by one.
@@ -30,24 +31,52 @@ BLOCK = 1024
 
 
 # -- codes ---------------------------------------------------------------------------
-def fit_rotations(x: np.ndarray, rotations: int, seed: int = 42, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, axes): ``axes[r]`` maps centred vectors to the values whose signs are code ``r``."""
+def unit(x: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, as only their angles count."""
+    x = x.astype(np.float64)
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), np.finfo(np.float64).tiny)
+
+
+def pairs_at(x: np.ndarray, cosine: float, rng: np.random.Generator, n: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors drawn from ``x``, and for each a partner at just this cosine: half of them off in any direction, half as the vectors differ."""
+    i = rng.integers(len(x), size=n)
+    off = x[i] - x[(i + rng.integers(1, len(x), size=n)) % len(x)]
+    off[: n // 2] = rng.normal(size=(n // 2, x.shape[1]))
+    off -= (off * x[i]).sum(axis=1, keepdims=True) * x[i]
+    return x[i], unit(cosine * x[i] + np.sqrt(max(0.0, 1 - cosine**2)) * unit(off))
+
+
+def fit_rotations(
+    x: np.ndarray, min_cosine: float, bits: int, rotations: int, min_recall: float, max_rotations: int, seed: int = 42, rounds: int = 30
+) -> tuple[np.ndarray, np.ndarray]:
+    """(mean, axes): ``axes[r]`` maps centred unit vectors to the values whose signs are code ``r``.
+
+    Rotations are added until ``min_recall`` of made-up pairs at ``min_cosine`` meet in a table.
+    There are none if the vectors are too few to tell their axes.
+    """
     mean = x.mean(axis=0)
+    if len(x) < 4 * x.shape[1]:
+        return mean, np.zeros((0, x.shape[1], x.shape[1]))
     _, axes = np.linalg.eigh(np.cov((x - mean).T) + 1e-12 * np.eye(x.shape[1]))
     v = (x - mean) @ axes
     rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(rotations):
+    one, other = pairs_at(x, min_cosine, np.random.default_rng(seed + 1))
+    met = np.zeros(len(one), bool)
+    out: list[np.ndarray] = []
+    while len(out) < rotations or (met.reshape(2, -1).mean(axis=1).min() < min_recall and len(out) < max_rotations):
         r = np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0]
         for _ in range(rounds):  # the nearest corners for the rotation, then the nearest rotation for the corners
             u, _, w = np.linalg.svd(v.T @ np.where(v @ r >= 0, 1.0, -1.0))
             r = u @ w
         out.append(axes @ r)
+        met |= (substrings(one, mean, out[-1:], bits) == substrings(other, mean, out[-1:], bits)).any(axis=1)
     return mean, np.stack(out)
 
 
-def substrings(x: np.ndarray, mean: np.ndarray, axes: np.ndarray, bits: int) -> np.ndarray:
-    """The codes' substrings as integers, one column per table."""
+def substrings(x: np.ndarray, mean: np.ndarray, axes: np.ndarray | list[np.ndarray], bits: int) -> np.ndarray:
+    """The codes' substrings as integers, one column per table; without axes, one table in which all vectors meet."""
+    if not len(axes):
+        return np.zeros((len(x), 1), np.int32)
     cols = []
     for a in axes:
         code = (x - mean) @ a >= 0
@@ -107,13 +136,19 @@ def near_duplicate_vectors(
     min_cosine: float = 0.93,
     substring_bits: int = 12,
     rotations: int = 2,
+    min_recall: float = 0.95,
+    max_rotations: int = 64,
     fit_rows: int = 20_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
     cell_rows: int = 4096,
 ) -> DataFrame:
-    """One row per vector: id, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``."""
+    """One row per vector: id, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
+
+    ``rotations`` is the least number of rotations. More are added, up to ``max_rotations``,
+    until the share of pairs at ``min_cosine`` that meet is estimated at ``min_recall``.
+    """
     spark = vectors.sparkSession
     v = F.col(vector_column)
     rows = vectors.select(F.col(id_column).alias("_id"), F.col(label_column).alias("label"), v.alias("embedding"))
@@ -130,13 +165,13 @@ def near_duplicate_vectors(
     if len(sample) < 2:
         found = spark.createDataFrame([], "node long, links long, other long")
     else:
-        mean, axes = fit_rotations(np.stack(sample["embedding"]).astype(np.float64), rotations)
+        mean, axes = fit_rotations(unit(np.stack(sample["embedding"])), min_cosine, substring_bits, rotations, min_recall, max_rotations)
 
         @F.pandas_udf("array<int>")
         def codes(x: pd.Series) -> pd.Series:
             if not len(x):
                 return pd.Series([], dtype=object)
-            return pd.Series(list(substrings(np.stack(x).astype(np.float64), mean, axes, substring_bits)))
+            return pd.Series(list(substrings(unit(np.stack(x)), mean, axes, substring_bits)))
 
         coded = classes.withColumn("keys", codes("embedding"))
         tables = coded.select("node", "label", "copies", "embedding", "keys", F.posexplode("keys").alias("table", "key"))

@@ -249,6 +249,19 @@ def test_near_duplicate_vectors_recall(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(900, 906))
 
 
+@pytest.mark.parametrize(("width", "common"), [(32, 0.0), (32, 1.0), (64, 1.5)])
+def test_vectors_just_over_the_least_cosine_are_found(spark, width, common):
+    rng = np.random.default_rng(8)
+    x = embedding_dedup.unit(rng.normal(size=(1000, width)) + common * rng.choice([-1, 1], size=width))
+    off = rng.normal(size=x.shape)
+    off = embedding_dedup.unit(off - (off * x).sum(axis=1, keepdims=True) * x)
+    cosine = rng.uniform(0.931, 0.949, size=(len(x), 1))
+    near = (cosine * x + np.sqrt(1 - cosine**2) * off) * rng.uniform(0.5, 2, size=(len(x), 1))  # length is of no matter
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, near]))]
+    got = by_id(embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), cell_rows=64), "vec_id")
+    assert sum(got[i]["component_id"] == got[i + len(x)]["component_id"] for i in range(len(x))) >= 0.9 * len(x)
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(spark, words):
     rng = random.Random(3)
     follow = {w: rng.choices(words, k=2) for w in words}
