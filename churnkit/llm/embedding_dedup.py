@@ -10,9 +10,10 @@ short vectors, and vectors with much in common, need more of them.
 The rotations are fitted on a bounded sample (``fit_rows``); every vector is
 indexed. Equal vectors are joined first, so copies never meet one by one.
 
-Edge cases: a vector that is null, zero, of unusual length, or holds a null or
-non-finite value links with nothing, nor does one without a label; rows that
-repeat an id are separate vectors.
+Edge cases: vectors of different lengths never link, and each length has its own
+rotations; a vector that is null, zero, or holds a null or non-finite value links
+with nothing, nor does one without a label; rows that repeat an id are separate
+vectors.
 """
 
 from __future__ import annotations
@@ -93,24 +94,24 @@ def _compare(min_cosine: float):
     def run(table: pa.Table, starts: np.ndarray, parts: np.ndarray) -> pa.Table:
         n = table.num_rows
         node, copies, no = (table[c].to_numpy() for c in ("node", "copies", "table"))
-        x = table["embedding"].combine_chunks().flatten().to_numpy().reshape(n, -1).astype(np.float64)
-        x = x / np.linalg.norm(x, axis=1, keepdims=True)
-        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(n, -1)
+        vectors, tables = (table[c].combine_chunks() for c in ("embedding", "keys"))
         links = np.zeros(n, np.int64)
         a, b = [], []
         for s, e in zip(starts, starts[1:]):
             two_parts = parts[s] != parts[e - 1]
             split = s + int(np.searchsorted(parts[s:e], parts[s], side="right")) if two_parts else e
             labels = Labels(e - s)
-            earlier = slice(0, int(no[s]))
+            # All vectors of a cell have one length.
+            x = unit(vectors[s:e].flatten().to_numpy().reshape(e - s, -1))
+            keys = tables[s:e].flatten().to_numpy().reshape(e - s, -1)[:, : int(no[s])]
             for i in range(s, split, BLOCK):
                 for j in range(split if two_parts else i, e, BLOCK):
-                    p, q = np.nonzero(x[i : min(i + BLOCK, split)] @ x[j : min(j + BLOCK, e)].T >= min_cosine)
+                    p, q = np.nonzero(x[i - s : min(i + BLOCK, split) - s] @ x[j - s : min(j + BLOCK, e) - s].T >= min_cosine)
                     p, q = p + i, q + j
                     later = p < q
                     p, q = p[later], q[later]
                     # A pair that already met in an earlier table was counted there.
-                    new = ~(keys[p, earlier] == keys[q, earlier]).any(axis=1)
+                    new = ~(keys[p - s] == keys[q - s]).any(axis=1)
                     p, q = p[new], q[new]
                     np.add.at(links, p, copies[q])
                     np.add.at(links, q, copies[p])
@@ -154,29 +155,32 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id_column).alias("_id"), F.col(label_column).alias("label"), v.alias("embedding"))
     finite = F.forall("embedding", lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e) < F.lit(float("inf"))))
     nonzero = F.exists("embedding", lambda e: e != 0)
-    good = rows.where(F.col("label").isNotNull() & finite & nonzero)
-    usual = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = usual["width"] if usual else 0
     node = F.xxhash64("label", "embedding")
-    rows = rows.withColumn("node", F.when(F.col("label").isNotNull() & finite & nonzero & (F.size("embedding") == width), node))
+    rows = rows.withColumn("node", F.when(F.col("label").isNotNull() & finite & nonzero, node))
     classes = rows.where("node is not null").groupBy("node", "label", "embedding").agg(F.count(F.lit(1)).alias("copies"))
     classes = materialize(classes, spark, "distinct-vectors")
-    sample = classes.select("embedding").orderBy(F.xxhash64(F.lit(7), "node")).limit(fit_rows).toPandas()
-    if len(sample) < 2:
+    fitted = {}
+    for (width,) in classes.groupBy(F.size("embedding").alias("width")).count().where("count > 1").select("width").collect():
+        of_width = classes.where(F.size("embedding") == width).select("embedding")
+        sample = of_width.orderBy(F.xxhash64(F.lit(7), "node")).limit(fit_rows).toPandas()
+        fitted[width] = fit_rotations(unit(np.stack(sample["embedding"])), min_cosine, substring_bits, rotations, min_recall, max_rotations)
+    if not fitted:
         found = spark.createDataFrame([], "node long, links long, other long")
     else:
-        mean, axes = fit_rotations(unit(np.stack(sample["embedding"])), min_cosine, substring_bits, rotations, min_recall, max_rotations)
 
         @F.pandas_udf("array<int>")
         def codes(x: pd.Series) -> pd.Series:
-            if not len(x):
-                return pd.Series([], dtype=object)
-            return pd.Series(list(substrings(unit(np.stack(x)), mean, axes, substring_bits)))
+            out = pd.Series([None] * len(x), dtype=object)
+            widths = x.map(len).to_numpy()
+            for width in set(widths) & set(fitted):
+                at = np.flatnonzero(widths == width)
+                out.iloc[at] = pd.Series(list(substrings(unit(np.stack(x.iloc[at])), *fitted[width], substring_bits)), index=at)
+            return out
 
         coded = classes.withColumn("keys", codes("embedding"))
         tables = coded.select("node", "label", "copies", "embedding", "keys", F.posexplode("keys").alias("table", "key"))
         # The table's number is needed inside a cell as well as to form it.
-        tables = tables.withColumn("bucket", F.xxhash64("label", "table", "key"))
+        tables = tables.withColumn("bucket", F.xxhash64("label", F.size("embedding"), "table", "key"))
         tables = tables.drop("label", "key")
         found = compare_in_cells(tables, ["bucket"], "node", _compare(min_cosine), "node long, links long, other long", cell_rows)
         found = materialize(found, spark, "vector-links")

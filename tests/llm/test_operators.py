@@ -262,6 +262,20 @@ def test_vectors_just_over_the_least_cosine_are_found(spark, width, common):
     assert sum(got[i]["component_id"] == got[i + len(x)]["component_id"] for i in range(len(x))) >= 0.9 * len(x)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for width, n in ((8, 200), (16, 90), (3, 2), (5, 1)):
+        x = rng.normal(size=(n, width))
+        rows += [(len(rows) + i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, x * 1.5 + 0.001]))]
+    got = by_id(embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")), "vec_id")
+    start = 0
+    for n in (200, 90, 2, 1):
+        assert sum(got[start + i]["component_id"] == got[start + n + i]["component_id"] for i in range(n)) >= 0.95 * n
+        assert all(start <= got[i]["component_id"] < start + 2 * n for i in range(start, start + 2 * n))
+        start += 2 * n
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(spark, words):
     rng = random.Random(3)
     follow = {w: rng.choices(words, k=2) for w in words}
