@@ -34,10 +34,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each SimHash group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "__kept"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """Keep one document, the one with the smallest id, of each SimHash group; of a row delivered again, one stays."""
+    # Ids may repeat or be null, so a document is known by its id and text; those without an id come last.
+    known = docs.withColumn("__doc", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.near_duplicates(known, shingle_words=3, max_distance=3, id_column="__doc")
+    kept = groups.where(F.col("__doc") == F.col("component_id")).select("__doc").distinct()
+    return known.join(kept, "__doc", "left_semi").dropDuplicates(["__doc"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, odd_dir):
     assert 1.4 < words[1] / words[0] < 1.6
     full = docs.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert full.where("n != end or n > 1024").count() == 0
+
+
+def test_one_row_of_each_group_stays_when_rows_and_ids_repeat(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("river", "stone", "cloud"))
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, three), (None, one), (None, "a text without an id"), (None, "another one, quite unlike it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, one), *rows[3:5], *rows[6:]]))
