@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import embedding_dedup, exact_dedup, language_id, line_dedup, mixing, ngram_model, packing, secret_scan, simhash, toxicity
+from churnkit.llm import embedding_dedup, exact_dedup, language_id, line_dedup, mixing, ngram_model, packing, personal_data, secret_scan, simhash, toxicity
 from churnkit.llm.text import fold
 from churnkit.sources.tables import read_table
 
@@ -102,3 +102,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
     scored = toxicity.score(docs.select("doc_id", "text"), model, score_column="score")
     return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed patterns, a checksum of their spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    count = lambda k: F.size(F.filter("found", lambda s: s["kind"] == k)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.listed("found").cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed("spans").alias("spans"),
+    )
