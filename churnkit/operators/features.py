@@ -227,3 +227,15 @@ def state_table(spark, state: FeatureState) -> DataFrame:
         rows,
         "feature string, position int, source_column string, category bigint, category_text string, is_log boolean, min_value double, value_range double",
     )
+
+
+def load_state(spark, path: str) -> FeatureState:
+    """The state that ``state_table`` was saved from. The categories that have no feature are not saved, and read as one null."""
+    rows = spark.read.parquet(path).orderBy("position").collect()
+    state = FeatureState(feature_order=[r["feature"] for r in rows], scale={r["feature"]: (r["min_value"], r["value_range"]) for r in rows})
+    state.log_columns = [r["source_column"] for r in rows if r["is_log"]]
+    for r in rows:
+        category = r["category_text"] if r["category"] is None else r["category"]
+        if category is not None:
+            state.categories.setdefault(r["source_column"], [None]).append(category)
+    return state

@@ -85,18 +85,38 @@ def fit_feature_state(spark: SparkSession, tables_dir: str, output_dir: str | No
     return spark.read.parquet(out).drop("category_text")
 
 
+def enriched(spark: SparkSession, tables_dir: str, records: DataFrame) -> DataFrame:
+    """Records with their subscribers' region and sales channel, null where a subscriber has none on file."""
+    homes = tables.subscribers(spark, tables_dir).select("subscriber_id", *SUBSCRIBER_CATEGORIES)
+    return materialize(with_attributes(materialize(records, spark, "records"), homes, "subscriber_id"), spark, "enriched-records")
+
+
+def model_inputs(rows: DataFrame, state: FT.FeatureState) -> DataFrame:
+    return rows.select(S.RECORD_KEY, FT.packed(list(FT.scaled_feature_columns(rows, state).values())))
+
+
 def prepare_enriched_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scaled inputs from labelled clean records joined with their subscribers' region and sales channel.
 
     Text categories become indicators like the codes do. The fitted state
-    (categories, order, scaling) is saved for later scoring.
+    (categories, order, scaling) is saved for ``apply_enriched_state``.
     """
-    clean = materialize(labelled(clean_records(tables.churn_records(spark, tables_dir))), spark, "labelled-records")
-    homes = tables.subscribers(spark, tables_dir).select("subscriber_id", *SUBSCRIBER_CATEGORIES)
-    rows = materialize(with_attributes(clean, homes, "subscriber_id"), spark, "enriched-records")
+    rows = enriched(spark, tables_dir, labelled(clean_records(tables.churn_records(spark, tables_dir))))
     state = FT.fit_state(rows, categorical=S.CATEGORICAL_COLUMNS + SUBSCRIBER_CATEGORIES)
     FT.state_table(spark, state).write.parquet(output_dir or fresh_dir(spark, "enriched-state"))
-    return rows.select(S.RECORD_KEY, FT.packed(list(FT.scaled_feature_columns(rows, state).values())))
+    return model_inputs(rows, state)
+
+
+def apply_enriched_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The same inputs for clean records that still await their label, from the state saved in ``state_dir``.
+
+    Without ``state_dir`` an earlier run is made first, and only its saved state is used.
+    """
+    if state_dir is None:
+        state_dir = fresh_dir(spark, "enriched-state")
+        prepare_enriched_features(spark, tables_dir, state_dir)
+    waiting = clean_records(tables.churn_records(spark, tables_dir)).where(F.col(S.LABEL).isNull())
+    return model_inputs(enriched(spark, tables_dir, waiting), FT.load_state(spark, state_dir))
 
 
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------------------

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
 from churnkit.operators import metrics as M
 from churnkit.operators.features import apply_state, assemble, scaled_feature_columns
 from churnkit.operators.models import SavedModel, load_model, load_model_folder, load_models, load_presets, validate_models
-from churnkit.operators.records import clean_records, current_records, labelled
+from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels, validation_rules
 from churnkit.operators.scoring import predicted_class, score_raw, score_together
 from churnkit.functions.columns import cross_entropy, present
 from churnkit.plans.landing import CLEAN_RECORDS_SQL, CURRENT_RECORDS_SQL
 from churnkit.sources import tables
-from churnkit.sources.workspace import fresh_dir
+from churnkit.sources.workspace import fresh_dir, materialize
 
 log = logging.getLogger(__name__)
 
@@ -134,14 +134,12 @@ def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ranking_quality(scored, ["model_id"])
 
 
-def feature_influence(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
-    """Per input of a saved model: its loss on labelled clean records once that input is held at its mean.
+def _without_each_input(rows: DataFrame, model: SavedModel, keep: list[str]) -> DataFrame:
+    """``keep``, the model's probability (``_base``), and for input i the one with that input held at its mean over ``rows`` (``_i``).
 
     An input held at a constant only adds to the first layer's biases, so every
     variant is a network of its own, and all of them score in one pass.
     """
-    model = saved_model(spark, tables_dir, model_id)
-    rows = labelled(_clean(spark, tables_dir))
     features = model.state.features()
     scaled = scaled_feature_columns(rows, model.state)
     means = rows.agg(F.array(*[F.avg(scaled[f]) for f in features])).first()[0]
@@ -151,12 +149,54 @@ def feature_influence(spark: SparkSession, tables_dir: str, model_id: int = DEFA
         net.biases[0] = net.biases[0] + (mean or 0.0) * net.weights[0][i]
         net.weights[0][i] = 0.0
         variants[f"_{i}"] = (net, model.state)
-    wide = score_together(rows, variants, [S.LABEL])
-    losses = wide.agg(*[F.avg(cross_entropy(F.col(S.LABEL), F.col(v))).alias(v) for v in variants])
+    return score_together(rows, variants, keep)
+
+
+def feature_influence(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per input of a saved model: its loss on labelled clean records once that input is held at its mean."""
+    model = saved_model(spark, tables_dir, model_id)
+    wide = _without_each_input(labelled(_clean(spark, tables_dir)), model, [S.LABEL])
+    losses = wide.agg(*[F.avg(cross_entropy(F.col(S.LABEL), F.col(v))).alias(v) for v in wide.columns if v != S.LABEL])
+    features = model.state.features()
     table = F.array(*[F.struct(F.lit(f).alias("feature"), F.col("_base").alias("base_log_loss"), F.col(f"_{i}").alias("log_loss")) for i, f in enumerate(features)])
     return losses.select(F.inline(table))
 
 
+def churn_reasons(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per subscriber, the input of the newest snapshot that raises the predicted churn most.
+
+    That is the one whose replacement by its mean over all subscribers gives the
+    lowest probability; of equal ones (to 1e-9), the first in the model's order.
+    """
+    model = saved_model(spark, tables_dir, model_id)
+    newest = materialize(_newest_clean(spark, tables_dir), spark, "newest-snapshots")
+    wide = _without_each_input(newest, model, ["subscriber_id", S.RECORD_KEY])
+    features = model.state.features()
+    without = F.array(*[F.col(f"_{i}") for i in range(len(features))])
+    lowest = wide.select("subscriber_id", S.RECORD_KEY, F.col("_base").alias("churn_probability"), without.alias("without"), F.array_min(without).alias("probability_without"))
+    place = F.array_position(F.transform("without", lambda p: p <= F.col("probability_without") + 1e-9), F.lit(True))
+    reason = F.element_at(F.array(*map(F.lit, features)), place.cast("int"))
+    return lowest.select("subscriber_id", S.RECORD_KEY, "churn_probability", reason.alias("reason"), "probability_without")
+
+
+def live_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid saved model on the records that first arrived while it was the newest one, by the labels known today.
+
+    Later corrections don't change what was scored then, so a record counts as it first arrived.
+    """
+    records = tables.churn_records(spark, tables_dir)
+    models = valid_models(spark, tables_dir)
+    in_force = tables.model_configs(spark, tables_dir).where(F.col("model_id").isin([m.model_id for m in models]))
+    in_force = in_force.agg(F.sort_array(F.collect_list(F.struct("saved_at", "model_id")), asc=False).alias("models"))
+    first = records.withColumn("_rn", F.row_number().over(Window.partitionBy(S.RECORD_KEY).orderBy(S.LOAD_TIME))).where("_rn = 1").drop("_rn")
+    first = first.where(F.size(validation_rules(first.columns)) == 0).crossJoin(F.broadcast(in_force))
+    serving = F.get(F.filter("models", lambda m: m["saved_at"] <= F.col(S.LOAD_TIME)), F.lit(0))["model_id"]
+    first = first.withColumn("serving", serving).where("serving IS NOT NULL").drop("models", S.LABEL)
+    known = labelled(merge_late_labels(current_records(records), tables.churn_outcomes(spark, tables_dir))).select(S.RECORD_KEY, S.LABEL)
+    scored = score_with_models(first.join(known, S.RECORD_KEY), models, ["serving", S.LABEL]).where("model_id = serving")
+    return M.evaluation(scored, ["model_id"]).select("model_id", "n_rows", "accuracy_pct", "log_loss")
+
+
 def latest_snapshot_scores(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Each subscriber's newest clean snapshot, scored.
 
@@ -166,13 +206,15 @@ def latest_snapshot_scores(spark: SparkSession, tables_dir: str, model_id: int =
     land on one task. Scoring runs after the reduction, once per subscriber.
     """
     model = saved_model(spark, tables_dir, model_id)
-    clean = _clean(spark, tables_dir)
-    cols = ["snapshot_month", S.LOAD_TIME, S.RECORD_KEY] + S.INPUT_COLUMNS
-    newest = clean.groupBy("subscriber_id").agg(F.max(F.struct(*cols)).alias("r")).select("subscriber_id", "r.*")
-    scored = score_raw(newest, model.network, model.state)
+    scored = score_raw(_newest_clean(spark, tables_dir), model.network, model.state)
     return scored.select("subscriber_id", S.RECORD_KEY, "snapshot_month", "churn_probability", "predicted_churn")
 
 
+def _newest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["snapshot_month", S.LOAD_TIME, S.RECORD_KEY] + S.INPUT_COLUMNS
+    return _clean(spark, tables_dir).groupBy("subscriber_id").agg(F.max(F.struct(*cols)).alias("r")).select("subscriber_id", "r.*")
+
+
 def region_scores(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Per home region and sales channel: subscribers, and how many of them a saved model expects to churn now.
 

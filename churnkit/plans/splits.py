@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from churnkit import schema as S
 from churnkit.operators.dedup import drop_duplicates
@@ -107,9 +106,9 @@ RECORD_CSV = {
 def store_holdout(records: DataFrame, out: str) -> DataFrame:
     """Split off the per-class holdout, write both sides to ``out`` with all columns, and return what was written."""
     spark = records.sparkSession
-    split = holdout(records, rest="train_source").select(*S.RECORD_COLUMNS, "split")
+    split = holdout(records, rest="train_source").select(*[c for c in S.RECORD_COLUMNS if c in records.columns], "split")
     split.write.partitionBy("split").options(**RECORD_CSV).csv(out)
-    back = spark.read.options(**RECORD_CSV).schema(StructType(S.RECORD_SCHEMA.fields + [StructField("split", StringType())])).csv(out)
+    back = spark.read.options(**RECORD_CSV).schema(split.schema).csv(out)
     back.groupBy("split", S.LABEL).count().write.option("header", True).csv(out + "-counts")
     return back
 

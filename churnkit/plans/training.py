@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
+from churnkit.functions.columns import value_or_null
 from churnkit.functions.network import Network, he_initialised
 from churnkit.operators import metrics as M
 from churnkit.operators import models as MD
@@ -20,8 +22,9 @@ from churnkit.operators.features import FeatureState, apply_state, assemble, fit
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels, validation_rules
 from churnkit.operators.scoring import predicted_class, probability_column, score_raw, score_together
 from churnkit.operators.split import exact_split
-from churnkit.plans.scoring import predictions, saved_model, store_predictions
-from churnkit.plans.splits import SEED, experiment_split_of, holdout, staged_split, store_holdout
+from churnkit.plans.exports import read_csv_folder
+from churnkit.plans.scoring import predictions, saved_model, score_with_models, store_predictions, valid_models
+from churnkit.plans.splits import RECORD_CSV, SEED, experiment_split_of, holdout, staged_split, store_holdout
 from churnkit.sources import tables
 from churnkit.sources.workspace import fresh_dir, materialize
 
@@ -216,21 +219,39 @@ def prepare_features(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/features")
 
 
-def _training_table(spark: SparkSession, feats: DataFrame, state: FeatureState, val_name: str, seed: int, shards: int = TR.SHARDS, fit_rows: int = TR.FIT_ROWS) -> tuple[DataFrame, list[str]]:
-    """Training and validation rows in shards, and the names of their feature columns.
+@dataclass
+class TrainingTable:
+    """Cached train rows in shards, cached validation rows, and the names of the feature columns."""
 
-    ``shards`` and ``fit_rows`` (see the training operator) do not depend on the table's size.
+    train: DataFrame
+    held: DataFrame
+    features: list[str]
+
+    def fit(self, spark: SparkSession, runs: list[TR.ModelRun], out: str, stop_after: int | None = None, resume: bool = False) -> None:
+        """Train all ``runs`` in the same jobs, with checkpoints under ``out``."""
+        trainer = TR.Trainer(spark, self.train, self.features, S.LABEL, S.RECORD_KEY, runs, checkpoint=f"{out}/checkpoints", held=self.held)
+        if resume:
+            trainer.restore_latest()
+        trainer.fit(stop_after=stop_after)
+        self.train.unpersist()
+        self.held.unpersist()
+
+
+def training_table(spark: SparkSession, feats: DataFrame, state: FeatureState, val_name: str, seed: int, shards: int = TR.SHARDS, fit_rows: int = TR.FIT_ROWS) -> TrainingTable:
+    """The rows to train on, and all rows of the split ``val_name``.
+
+    ``shards`` and ``fit_rows`` (see the training operator) do not depend on the
+    table's size. Only train rows are ever sampled.
     """
     names = [f"f{i}" for i in range(len(state.features()))]
     rows = feats.filter(F.col("split").isin("train", val_name)).select(
-        S.RECORD_KEY,
-        F.col(S.LABEL).cast("double").alias(S.LABEL),
-        F.when(F.col("split") == "train", F.lit("train")).otherwise(F.lit("val")).alias("role"),
-        *[F.col(f).alias(n) for f, n in zip(state.features(), names)],
+        "split", S.RECORD_KEY, F.col(S.LABEL).cast("double").alias(S.LABEL), *[F.col(f).alias(n) for f, n in zip(state.features(), names)]
     )
     rows = materialize(rows, spark, "training-rows")
-    rows = TR.fit_sample(rows, S.RECORD_KEY, rows.count(), fit_rows, seed)
-    return TR.sharded(rows, S.RECORD_KEY, shards, seed), names
+    train, held = (rows.filter(c).drop("split") for c in (F.col("split") == "train", F.col("split") == val_name))
+    train = TR.fit_sample(train, S.RECORD_KEY, train.count(), fit_rows, seed)
+    held_parts = max(1, -(-held.count() * shards // fit_rows))
+    return TrainingTable(TR.sharded(train, S.RECORD_KEY, shards, seed), TR.sharded(held, S.RECORD_KEY, held_parts, seed), names)
 
 
 def run_for_preset(preset: MD.Preset, width: int, name: str | None = None, epochs: int | None = None) -> TR.ModelRun:
@@ -292,13 +313,9 @@ def _train_staged(spark: SparkSession, current: DataFrame, tables_dir: str, out:
 def _fit_preset(spark: SparkSession, preset: MD.Preset, split: DataFrame, out: str, epochs: int | None = None, stop_after: int | None = None, resume: bool = False) -> tuple[TR.ModelRun, FeatureState]:
     """Prepare the features of a train/val split and train ``preset`` on them; checkpoints go under ``out``."""
     feats, state = prepare_split(split)
-    data, names = _training_table(spark, feats, state, "val", preset.seed)
-    run = run_for_preset(preset, len(names), epochs=epochs)
-    trainer = TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, [run], checkpoint=f"{out}/checkpoints")
-    if resume:
-        trainer.restore_latest()
-    trainer.fit(stop_after=stop_after)
-    data.unpersist()
+    data = training_table(spark, feats, state, "val", preset.seed)
+    run = run_for_preset(preset, len(data.features), epochs=epochs)
+    data.fit(spark, [run], out, stop_after, resume)
     return run, state
 
 
@@ -366,6 +383,50 @@ def train_and_deploy(spark: SparkSession, tables_dir: str, model_id: int = 9003,
     return scored.select(S.RECORD_KEY, S.LABEL, "churn_probability", "predicted_churn")
 
 
+def train_csv_folder(spark: SparkSession, folder: str, preset: MD.Preset, model_id: int = 9005, epochs: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """From a folder of CSV files to a tested model: isolate a test set, train on the rest, save, reload, and score the test set.
+
+    Under ``output_dir``: ``rejected`` (lines that don't parse), ``holdout`` (both
+    sides, headed CSV), ``model``, and ``inference`` (predictions, and their row count and
+    accuracy). The model learns only from the written training source.
+    """
+    out = output_dir or fresh_dir(spark, "csv-model")
+    rows = labelled(read_csv_folder(spark, folder, out)).withColumn(S.RECORD_KEY, F.monotonically_increasing_id())
+    held = store_holdout(materialize(rows, spark, "numbered-rows"), f"{out}/holdout")
+    split = source_split(held.where("split = 'train_source'").drop("split"), preset.seed, preset.val_fraction or 0.176)
+    run, state = _fit_preset(spark, preset, split, out, epochs)
+    save_model(spark, f"{out}/model", model_id, preset.preset_id, _final_network(run), state, TR.history_frame(spark, [run]), {"stop_epoch": run.stop_epoch})
+    model = MD.load_model_folder(spark, f"{out}/model")
+    columns = [value_or_null(c).alias(c) if c in S.DOUBLE_DATA_COLUMNS else F.col(c) for c in S.DATA_COLUMNS if c != "age_group"]
+    scored = score_raw(held.where("split = 'test'"), model.network, model.state).select(*columns, "churn_probability", "predicted_churn")
+    scored.write.options(**RECORD_CSV).csv(f"{out}/inference/predictions")
+    back = spark.read.options(**RECORD_CSV).schema(scored.schema).csv(f"{out}/inference/predictions")
+    M.accuracy(back).write.options(**RECORD_CSV).csv(f"{out}/inference/report")
+    return back
+
+
+def promote_model(spark: SparkSession, tables_dir: str, first_test_month: str = "2025-08-01", epochs: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """Train a challenger on earlier months, and compare it with every valid saved model on the later ones.
+
+    The one with the lowest log loss is promoted. Under ``output_dir``: ``model`` (the
+    challenger) and ``promoted`` (the table returned, for later scoring jobs).
+    """
+    out = output_dir or fresh_dir(spark, "promotion")
+    preset = _presets(spark, tables_dir)[STAGED_PRESET]
+    clean = materialize(labelled(clean_records(tables.churn_records(spark, tables_dir))), spark, "labelled-records")
+    later = F.col("snapshot_month") >= F.lit(first_test_month).cast("date")
+    run, state = _fit_preset(spark, preset, source_split(clean.where(~later), preset.seed, preset.val_fraction or 0.176), out, epochs)
+    new_id = int(tables.model_configs(spark, tables_dir).agg(F.max("model_id")).first()[0]) + 1
+    net = _final_network(run)
+    save_model(spark, f"{out}/model", new_id, STAGED_PRESET, net, state, TR.history_frame(spark, [run]), {"first_test_month": first_test_month})
+    candidates = [*valid_models(spark, tables_dir), MD.SavedModel(new_id, net, state, STAGED_PRESET)]
+    results = M.evaluation(score_with_models(clean.where(later), candidates, [S.LABEL]), ["model_id"])
+    results = materialize(results.select("model_id", "n_rows", "accuracy_pct", "log_loss"), spark, "candidates")
+    best = results.agg(F.min(F.struct("log_loss", "model_id"))["model_id"].alias("best"))
+    results.crossJoin(best).select("model_id", "n_rows", "accuracy_pct", "log_loss", (F.col("model_id") == F.col("best")).alias("promoted")).write.parquet(f"{out}/promoted")
+    return spark.read.parquet(f"{out}/promoted")
+
+
 def backtest_months(
     spark: SparkSession, tables_dir: str, last_month: str = "2025-04-01", model_id: int = 9004, epochs: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -390,12 +451,11 @@ def train_minibatch(spark: SparkSession, tables_dir: str, epochs: int | None = N
     preset = _presets(spark, tables_dir)[STAGED_PRESET]
     clean = labelled(clean_records(tables.churn_records(spark, tables_dir)))
     feats, state = prepare_split(staged_split(clean, preset.seed))
-    data, names = _training_table(spark, feats, state, "val", preset.seed)
-    run = run_for_preset(preset, len(names), epochs=epochs)
+    data = training_table(spark, feats, state, "val", preset.seed)
+    run = run_for_preset(preset, len(data.features), epochs=epochs)
     out = fresh_dir(spark, "minibatch-run")
-    TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, [run], checkpoint=f"{out}/checkpoints").fit()
+    data.fit(spark, [run], out)
     TR.history_frame(spark, [run]).write.parquet(f"{out}/history")
-    data.unpersist()
     return TR.parameters_frame(spark, _final_network(run))
 
 
@@ -471,7 +531,7 @@ def _evaluate_networks(feats: DataFrame, state: FeatureState, nets: dict[str, Ne
     return M.evaluation(long, ["model"])
 
 
-def compare_models(spark: SparkSession, tables_dir: str, preset_ids: tuple = (1, 2, 3, 4, 5, 6, 7), output_dir: str | None = None) -> DataFrame:
+def compare_models(spark: SparkSession, tables_dir: str, preset_ids: tuple = (1, 2, 3, 4, 5, 6, 7), epochs: int | None = None, output_dir: str | None = None) -> DataFrame:
     """Train presets 1-7 together on one shared 80/20 split and compare them on the held-out rows.
 
     All presets read one shared, cached feature table and train in the same
@@ -479,12 +539,11 @@ def compare_models(spark: SparkSession, tables_dir: str, preset_ids: tuple = (1,
     """
     presets = _presets(spark, tables_dir)
     feats, state = _experiment_data(spark, tables_dir)
-    data, names = _training_table(spark, feats, state, "test", SEED)
-    runs = [run_for_preset(presets[p], len(names)) for p in preset_ids]
+    data = training_table(spark, feats, state, "test", SEED)
+    runs = [run_for_preset(presets[p], len(data.features), epochs=epochs) for p in preset_ids]
     out = output_dir or fresh_dir(spark, "compare-models")
-    TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, runs, checkpoint=f"{out}/checkpoints").fit()
+    data.fit(spark, runs, out)
     TR.history_frame(spark, runs).write.parquet(f"{out}/history")
-    data.unpersist()
     nets = {r.name: _final_network(r) for r in runs}
     ev = _evaluate_networks(feats, state, nets).collect()
     evs = {r["model"]: r for r in ev}
@@ -495,7 +554,7 @@ def compare_models(spark: SparkSession, tables_dir: str, preset_ids: tuple = (1,
     return spark.createDataFrame(rows, "preset_id bigint, n_parameters bigint, stop_epoch int, test_accuracy_pct double, test_log_loss double")
 
 
-def experiment_run(spark: SparkSession, tables_dir: str, preset_id: int = EXPERIMENT_PRESET, output_dir: str | None = None) -> DataFrame:
+def experiment_run(spark: SparkSession, tables_dir: str, preset_id: int = EXPERIMENT_PRESET, epochs: int | None = None, output_dir: str | None = None) -> DataFrame:
     """One experiment end to end; returns its learning curves.
 
     Profiles the landed table and reports outliers, de-duplicates first, splits
@@ -508,10 +567,9 @@ def experiment_run(spark: SparkSession, tables_dir: str, preset_id: int = EXPERI
     profile.profile_describe(records, S.DATA_COLUMNS).write.parquet(f"{out}/profile")
     outliers.outlier_summary(records, S.DATA_COLUMNS, spark).write.parquet(f"{out}/outliers")
     feats, state = _experiment_data(spark, tables_dir)
-    data, names = _training_table(spark, feats, state, "test", SEED)
-    run = run_for_preset(_presets(spark, tables_dir)[preset_id], len(names))
-    TR.Trainer(spark, data, names, S.LABEL, S.RECORD_KEY, [run], checkpoint=f"{out}/checkpoints").fit()
-    data.unpersist()
+    data = training_table(spark, feats, state, "test", SEED)
+    run = run_for_preset(_presets(spark, tables_dir)[preset_id], len(data.features), epochs=epochs)
+    data.fit(spark, [run], out)
     net = _final_network(run)
     scored = feats.filter(F.col("split") == "test").withColumn(
         "churn_probability", probability_column(net, [F.col(f) for f in state.features()])

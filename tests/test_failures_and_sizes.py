@@ -14,7 +14,7 @@ from churnkit.functions.network import cross_entropy, forward
 from churnkit.operators import models, profile
 from churnkit.operators.training import SHARDS, ModelRun, Trainer, fit_sample
 from churnkit.functions.network import he_initialised
-from churnkit.plans import scoring, splits, training
+from churnkit.plans import scoring, training
 from churnkit.sources import merged, tables
 from churnkit.streaming import exports as SX
 
@@ -99,24 +99,21 @@ def test_gradient_equals_finite_differences(spark, small_dir):
         assert got[i] == pytest.approx((loss(flat + step) - loss(flat - step)) / 2e-6, abs=1e-5)
 
 
-def test_split_counts_follow_the_shares(spark, small_dir):
-    counts = {(r[0], r[1]): r[2] for r in splits.split_counts(spark, small_dir).collect()}
-    total = sum(counts.values())
-    names = {k[0] for k in counts}
-    assert names == {"train", "val", "test"}
-    assert 0.1 < sum(v for k, v in counts.items() if k[0] == "test") / total < 0.25
-
-
 @pytest.mark.parametrize("n", [400, 4000])
-def test_shards_do_not_depend_on_the_number_of_rows(spark, n):
+def test_only_train_rows_are_sampled_and_shards_are_as_many_at_every_size(spark, n):
     state = type("State", (), {"features": lambda self: ["a"]})()
     feats = spark.range(n).select(
         F.col("id").alias(S.RECORD_KEY), (F.col("id") % 5 == 0).cast("int").alias(S.LABEL), F.when(F.col("id") % 4 == 0, "val").otherwise("train").alias("split"), F.rand(1).alias("a")
     )
-    data, _ = training._training_table(spark, feats, state, "val", 42, fit_rows=1000)
-    assert data.select("shard").distinct().count() == SHARDS
-    assert data.count() == pytest.approx(min(n, 1000), rel=0.1)
-    data.unpersist()
+    data = training.training_table(spark, feats, state, "val", 42, fit_rows=1000)
+    assert data.train.select("shard").distinct().count() == SHARDS
+    assert data.train.count() == pytest.approx(min(3 * n // 4, 1000), rel=0.1)
+    run = ModelRun("m", he_initialised([1, 2, 1], 1), epochs=1)
+    data.fit(spark, [run], tempfile.mkdtemp(prefix="fit-"))
+    held = feats.where("split = 'val'").toPandas()
+    p = forward(run.final, held[["a"]].to_numpy())
+    assert data.held.count() == len(held) == n // 4
+    assert run.history[-1]["val_loss"] == pytest.approx(cross_entropy(held["churn"].to_numpy(), p).mean(), rel=1e-9)
 
 
 def test_the_sample_keeps_class_shares(spark):

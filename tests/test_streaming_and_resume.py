@@ -66,18 +66,18 @@ def test_resumed_training_matches_an_uninterrupted_run(spark):
     rng = np.random.default_rng(5)
     rows = [(int(i), float(rng.random() > 0.7), "train" if i % 5 else "val", *map(float, rng.random(3))) for i in range(300)]
     df = spark.createDataFrame(rows, "record_id bigint, churn double, role string, f0 double, f1 double, f2 double")
-    data = sharded(df, "record_id", 2, 42)
+    data, held = (sharded(df.where(F.col("role") == role), "record_id", 2, 42) for role in ("train", "val"))
 
     def new_run():
         return ModelRun("m", he_initialised([3, 4, 1], 1, "leaky_relu", 0.05), batch_size=16, learning_rate=0.05, epochs=6, patience=50, tie_slope_to_rate=True)
 
     whole = new_run()
-    Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [whole]).fit()
+    Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [whole], held=held).fit()
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     first = new_run()
-    Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [first], checkpoint=ckpt, checkpoint_every=1).fit(stop_after=3)
+    Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [first], checkpoint=ckpt, checkpoint_every=1, held=held).fit(stop_after=3)
     resumed = new_run()
-    t = Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [resumed], checkpoint=ckpt, checkpoint_every=1)
+    t = Trainer(spark, data, ["f0", "f1", "f2"], "churn", "record_id", [resumed], checkpoint=ckpt, checkpoint_every=1, held=held)
     assert t.restore_latest() and t.epoch == 3
     t.fit()
     assert resumed.stop_epoch == whole.stop_epoch == 6
