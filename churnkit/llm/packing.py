@@ -13,6 +13,7 @@ like any others; an empty table gives no piece.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,9 @@ from churnkit.llm.cells import whole_groups
 # How byte-level vocabularies of this family cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+GROUPS_PER_TASK = 32
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 # -- tokens --------------------------------------------------------------------------
 def byte_symbols() -> dict[str, int]:
@@ -38,22 +42,40 @@ def byte_symbols() -> dict[str, int]:
 class ByteTokenizer:
     """Byte-level BPE from the JSON definition of a ``tokenizers`` model.
 
-    The strings of special tokens are ordinary text. Ids come as bytes, as
-    little-endian unsigned 32-bit numbers.
+    Gives the ids that the ``tokenizers`` library gives, which knows the strings of
+    added tokens wherever they stand. Very long runs of white space are one word,
+    which is cut off before the word pattern would step through it.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         import tiktoken
 
         model, symbols = json.loads(definition), byte_symbols()
-        special = {t["content"] for t in model["added_tokens"]}
-        ranks = {bytes(symbols[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-        self.model = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.added = {t["content"]: t["id"] for t in model["added_tokens"]}
+        ranks = {bytes(symbols[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in self.added}
+        self.words, self.run = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for name, pattern in (("words", WORD_PATTERN), ("run", "(?s).+")))
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(longest_first)})") if longest_first else re.compile("(?!)")
         self.end_id = end_id
 
+    def ids(self, text: str) -> list[int]:
+        out: list[int] = []
+        for part in self.parts.split(text):
+            if part in self.added:
+                out.append(self.added[part])
+                continue
+            done = 0
+            for m in LONG_SPACE.finditer(part):
+                end = m.end() - (m.end() < len(part))  # the last one belongs to the next word
+                out += self.words.encode_ordinary(part[done : m.start()])
+                out += self.run.encode_ordinary(part[m.start() : end])
+                done = end
+            out += self.words.encode_ordinary(part[done:])
+        return out
+
     def encode(self, text: str) -> bytes:
-        """The ids of a text and its end token."""
-        return np.array([*self.model.encode_ordinary(text), self.end_id], "<u4").tobytes()
+        """The ids of a text and its end token, as little-endian unsigned 32-bit numbers."""
+        return np.array([*self.ids(text), self.end_id], "<u4").tobytes()
 
 
 # -- first-fit decreasing -------------------------------------------------------------
@@ -89,7 +111,8 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
         vocabulary = f.read()
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
     n_groups = max(1, -(-docs.count() // group_docs))
-    n_parts = max(1, min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4))
+    # A task packs up to GROUPS_PER_TASK groups, and fewer while the session's partitions are enough for them.
+    n_parts = min(n_groups, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, -(-n_groups // GROUPS_PER_TASK)))
     group = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(n_groups))
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), group.alias("group"))
     rows = rows.repartition(n_parts, "group").sortWithinPartitions("group", F.xxhash64("id", "text"))
