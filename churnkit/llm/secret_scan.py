@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.text import text_or_empty
@@ -127,29 +127,45 @@ def ratio(value: Column, model: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda a, i: a + F.get(table, place(i) * len(ALPHABET) + place(i + 1))) / F.size(steps)
 
 
+def random_strings(spark: SparkSession, n: int = 4096) -> DataFrame:
+    """Labelled samples of random strings: digests of numbers, in base 64 and in hexadecimal digits."""
+    digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
+    text = F.when(F.col("id") % 4 == 0, digest).otherwise(F.translate(F.base64(F.unhex(digest)), "=", ""))
+    return spark.range(n).select(text.alias("value"), F.lit(True).alias("secret"))
+
+
 # -- the scan ------------------------------------------------------------------------------
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_ratio: float = MIN_RATIO, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id and ``spans``, an array of (start, kind number, end, value).
 
-    Without labelled ``samples`` the models learn from the documents: what the
-    fixed patterns find are the secrets, other long runs the ordinary strings.
+    The models learn from labelled ``samples``. Without them, random strings are the
+    secrets, together with what the fixed patterns find, and the documents' other
+    long runs that hold no digit are the ordinary strings.
     """
+    spark = docs.sparkSession
     text = text_or_empty(text_column)
     every = F.array_compact(F.array(*[_matches(F.col("text"), k) for k in range(len(KINDS))]))
-    hits = docs.select(F.col(id_column).alias("_id"), text.alias("text")).select("_id", every.alias("hits"))
-    found = _spans(materialize(hits, docs.sparkSession, "pattern-matches"))
+    hits = docs.select(F.col(id_column).alias("_id"), text.alias("text")).select("_id", F.monotonically_increasing_id().alias("row"), every.alias("hits"))
+    hits = materialize(hits, spark, "pattern-matches")
     last = len(KINDS) - 1
-    fixed = F.filter("spans", lambda s: s["kind"] != last)
-    free = lambda s: ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-    found = found.withColumn("fixed", fixed).withColumn("others", F.filter("spans", lambda s: s["kind"] == last))
-    found = found.withColumn("others", F.filter("others", free))
+    spans = _spans(hits.where(F.size("hits") > 0)).select("row", F.inline("spans"))
+    # Going through a text's spans once in each direction tells whether a fixed one reaches into a run.
+    fixed = F.col("kind") != last
+    forth = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(F.when(fixed, F.col("end"))).over(forth) > F.col("start"), F.lit(False))
+    reaches = F.coalesce(F.min(F.when(fixed, F.col("start"))).over(back) < F.col("end"), F.lit(False))
+    spans = spans.select("*", reached.alias("reached"), reaches.alias("reaches"))
+    spans = spans.where(fixed | (~F.col("reached") & ~F.col("reaches") & F.col("value").rlike("[A-Za-z]")))  # digits alone are a number
+    spans = materialize(spans.drop("reached", "reaches"), spark, "possible-secrets")
     if samples is None:
-        bare = F.when(F.col("s.kind") == 0, F.regexp_extract("s.value", ASSIGN, 1)).otherwise(F.col("s.value"))
-        secret = found.select(F.explode("fixed").alias("s")).select(bare.alias("value"), F.lit(True).alias("secret"))
-        samples = secret.union(found.select(F.explode("others").alias("s")).select("s.value", F.lit(False)))
+        bare = F.when(F.col("kind") == 0, F.regexp_extract("value", ASSIGN, 1)).otherwise(F.col("value"))
+        ordinary = spans.where(~fixed & ~F.col("value").rlike("[0-9]")).select("value", F.lit(False).alias("secret"))
+        samples = random_strings(spark).union(spans.where(fixed).select(bare, F.lit(True))).union(ordinary)
     model = train(samples)
-    random = F.filter("others", lambda s: ratio(s["value"], model) >= min_ratio)
-    return found.select(F.col("_id").alias(id_column), F.array_sort(F.concat("fixed", random)).alias("spans"))
+    secret = spans.where(fixed | (ratio(F.col("value"), model) >= min_ratio))
+    of_text = secret.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value"))).alias("spans"))
+    return hits.select("_id", "row").join(of_text, "row", "left").select(F.col("_id").alias(id_column), F.coalesce("spans", F.array().cast(of_text.schema["spans"].dataType)).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
