@@ -14,7 +14,7 @@ decide for that fingerprint.
 Edge cases: null counts as empty, and all empty texts are equal; of equal texts
 the one with most characters before normalising stays, then the smallest id (a
 null id comes last); rows that repeat an id and a text are copies like others,
-and the same ``keep_id`` is given to all of them.
+and exactly one row of every group is ``kept``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.text import WHITE_SPACE, text_or_empty
+from churnkit.operators.records import with_attributes
 from churnkit.sources.workspace import materialize
 
 PRIME = (1 << 31) - 1
@@ -111,13 +112,12 @@ def exact_duplicates(docs: DataFrame, keep: dict[str, Column] | None = None, id_
     slim = base.select(
         "_id", "chars", "mark", F.octet_length("norm").alias("size"), fingerprint(F.col("norm"), bits).alias("fp"), *[c.alias(f"_k_{n}") for n, c in keep.items()]
     )
-    slim = materialize(slim, spark, "text-fingerprints")
+    slim = materialize(slim.withColumn("row", F.monotonically_increasing_id()), spark, "text-fingerprints")
     groups = slim.groupBy("fp", "size").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = slim.join(groups, ["fp", "size"], "left_semi").select("_id", "mark", "fp", "size").distinct()
     same = F.col("d._id").eqNullSafe(F.col("r._id")) & (F.col("d.mark") == F.col("r.mark"))
     candidates = base.alias("d").join(rows.alias("r"), same).select("d._id", "d.mark", "r.fp", "r.size", "norm")
     differing = materialize(_differing(candidates), spark, "differing-texts")
-    group = ["fp", "size", "variant"]
     if differing.take(1):
         clash = candidates.join(differing, ["fp", "size"])
         variants = clash.groupBy("fp", "size", "norm").agg(F.min(F.struct("_id", "mark")).alias("v"))
@@ -126,14 +126,14 @@ def exact_duplicates(docs: DataFrame, keep: dict[str, Column] | None = None, id_
         slim = slim.alias("s").join(of_row.alias("v"), same, "left").select("s.*", "variant")
     else:
         slim = slim.withColumn("variant", F.lit(None).cast("string"))
-    slim = slim.withColumn("variant", F.coalesce("variant", F.lit("")))
-    order = F.struct(-F.col("chars"), F.col("_id").isNull(), F.col("_id"))
-    kept = slim.groupBy(*group).agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("first"))
-    first = F.col("first._id")
-    return slim.join(kept, group).select(
+    slim = slim.withColumn("group", F.struct("fp", "size", F.coalesce("variant", F.lit("")).alias("variant"))).drop("variant")
+    order = F.struct(-F.col("chars"), F.col("_id").isNull(), F.col("_id"), F.col("row"))
+    kept = slim.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("first"))
+    # Groups that hold a large share of all rows meet their summary by broadcast, and stay in their tasks.
+    return with_attributes(slim, kept, "group").select(
         F.col("_id").alias(id_column),
-        first.alias("keep_id"),
+        F.col("first._id").alias("keep_id"),
         "group_size",
-        F.col("_id").eqNullSafe(first).alias("kept"),
+        (F.col("row") == F.col("first.row")).alias("kept"),
         *[F.col(f"_k_{n}").alias(n) for n in keep],
     )

@@ -96,6 +96,14 @@ def test_exact_copies_even_when_fingerprints_collide(spark, odd_texts, bits):
         assert (got[i]["keep_id"], got[i]["group_size"], got[i]["kept"]) == (keep, len(same), keep == i)
 
 
+def test_one_row_of_each_group_is_kept_when_rows_repeat(spark):
+    rows = [(1, "a b")] * 900 + [(2, "ab"), (3, "c"), (3, "c"), (None, None), (None, ""), (4, "d")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    kept = sorted(((r["keep_id"] or 0, r["group_size"]) for r in got if r["kept"]))
+    assert kept == [(0, 2), (1, 901), (3, 2), (4, 1)]
+
+
 def test_polynomial_values_of_parts_combine():
     data = np.random.default_rng(2).integers(0, 256, 20_000).astype(np.uint8).tobytes()
     table = exact_dedup.powers()
