@@ -133,6 +133,17 @@ def hash_positions(
     )
 
 
+def deal_groups(df: DataFrame, group: str, folds: int, seed: int, tries: int = 16) -> DataFrame:
+    """Add ``fold`` (1 to ``folds``), the same for all rows of a ``group``, by a seeded hash and without a shuffle.
+
+    With few groups a hash may leave a fold empty, so the first of several hashes that
+    fills the most folds is taken.
+    """
+    fold = lambda i: F.pmod(seeded_hash(seed, f"fold-{i}", group), F.lit(folds)).cast("int")
+    filled = df.agg(*[F.size(F.collect_set(fold(i))) for i in range(tries)]).first()
+    return df.withColumn("fold", fold(max(range(tries), key=lambda i: filled[i])) + 1)
+
+
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int, salt: str = "sample") -> DataFrame:
     """Keep each row independently with probability ``fraction``, decided by a seeded hash of its key."""
     u = F.shiftrightunsigned(seeded_hash(seed, salt, key), 11).cast("double") / F.lit(float(2**53))

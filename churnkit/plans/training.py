@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from churnkit.operators.dedup import drop_duplicates
 from churnkit.operators.features import FeatureState, apply_state, assemble, fit_state, state_table
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels, validation_rules
 from churnkit.operators.scoring import predicted_class, probability_column, score_raw, score_together
-from churnkit.operators.split import exact_split
+from churnkit.operators.split import deal_groups, exact_split
 from churnkit.plans.exports import read_csv_folder
 from churnkit.plans.scoring import predictions, saved_model, score_with_models, store_predictions, valid_models
 from churnkit.plans.splits import RECORD_CSV, SEED, experiment_split_of, holdout, staged_split, store_holdout
@@ -446,6 +449,38 @@ def backtest_months(
     return months.select("snapshot_month", "n_rows", (F.lit(100.0) * larger / F.col("n_rows")).alias("majority_pct"), "accuracy_pct", "log_loss")
 
 
+def cross_validate(
+    spark: SparkSession, tables_dir: str, folds: int = 5, epochs: int | None = None, output_dir: str | None = None, parallelism: int = 5
+) -> DataFrame:
+    """Score every labelled record with a network that learned from other subscribers only.
+
+    Subscribers are dealt into folds; for each fold a network and its preprocessing
+    state are fitted on the other folds, ``parallelism`` of them at a time. Under
+    ``output_dir``: ``fold-<k>`` (each model with its history), ``predictions`` (the table
+    returned) and ``report`` (rows, accuracy and log loss per fold).
+    """
+    out = output_dir or fresh_dir(spark, "cross-validation")
+    preset = _presets(spark, tables_dir)[STAGED_PRESET]
+    clean = labelled(clean_records(tables.churn_records(spark, tables_dir)))
+    dealt = materialize(deal_groups(clean, "subscriber_id", folds, preset.seed), spark, "dealt-records")
+    used = sorted(r["fold"] for r in dealt.select("fold").distinct().collect())
+
+    def score_fold(fold: int) -> DataFrame:
+        others = dealt.where(F.col("fold") != fold).drop("fold")
+        run, state = _fit_preset(spark, preset, source_split(others, preset.seed, preset.val_fraction or 0.176), f"{out}/fold-{fold}", epochs)
+        net = _final_network(run)
+        save_model(spark, f"{out}/fold-{fold}", fold, preset.preset_id, net, state, TR.history_frame(spark, [run]), {"held_out_fold": fold})
+        return score_raw(dealt.where(F.col("fold") == fold), net, state)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        scored = list(pool.map(inheritable_thread_target(spark)(score_fold), used))
+    columns = [S.RECORD_KEY, "fold", S.LABEL, "churn_probability", "predicted_churn"]
+    reduce(DataFrame.unionByName, [s.select(*columns) for s in scored]).write.parquet(f"{out}/predictions")
+    predicted = spark.read.parquet(f"{out}/predictions")
+    M.evaluation(predicted, ["fold"]).select("fold", "n_rows", "accuracy_pct", "log_loss").write.parquet(f"{out}/report")
+    return predicted
+
+
 def train_minibatch(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """Preset 8 trained by shuffled mini-batch descent on prepare_features' train rows, stopping on val."""
     preset = _presets(spark, tables_dir)[STAGED_PRESET]

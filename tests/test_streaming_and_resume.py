@@ -62,6 +62,23 @@ def test_export_stream_reads_each_file_with_its_own_header(spark, small_dir):
     assert got.exceptAll(want).count() == 0
 
 
+def test_released_export_lines_are_not_read_again(spark):
+    # Made-up export lines; the first file's header comes after its rows.
+    ddl = "file_name string, line_no bigint, line string"
+    batches = [[("a.csv", 2, "1,0"), ("a.csv", 3, "1,1")], [("b.csv", 1, "Age,Churn"), ("b.csv", 2, "30,1")], [("a.csv", 1, "Churn,Complains")]]
+    batches += [[("a.csv", i, "0,0")] for i in range(4, 7)]
+    base = tempfile.mkdtemp(prefix="long-stream-") + "/out"
+    write = SX.export_batch_writer(base)
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, ddl), i)
+        if i in (1, 2):
+            write(spark.createDataFrame(rows, ddl), i)  # as after a crash
+        assert SX.waiting_lines(spark, base, i).count() == (2 if i < 2 else 0)
+    assert SX.header_table(base).current(spark).count() == 2
+    got = {(r["file_name"], r["line_no"]): (r["churn"], r["complains"], r["age"]) for r in SX.typed_table(spark, base).collect()}
+    assert len(got) == 6 and got["a.csv", 3] == (1, 1, None) and got["b.csv", 2] == (1, None, 30)
+
+
 def test_resumed_training_matches_an_uninterrupted_run(spark):
     rng = np.random.default_rng(5)
     rows = [(int(i), float(rng.random() > 0.7), "train" if i % 5 else "val", *map(float, rng.random(3))) for i in range(300)]

@@ -13,6 +13,7 @@ from churnkit import schema as S
 from churnkit.functions.network import cross_entropy, forward, gradient_sums, he_initialised
 from churnkit.operators.features import apply_state, load_state
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels
+from churnkit.operators.split import deal_groups
 from churnkit.operators.training import ModelRun, Trainer
 from churnkit.plans import exports, features, scoring, splits, training
 from churnkit.sources import tables
@@ -166,6 +167,34 @@ def test_the_best_candidate_is_promoted(spark, small_dir, clean):
     assert challenger.model_id == max(r["model_id"] for r in got)
 
 
+def test_every_record_is_scored_by_a_model_that_never_saw_its_subscriber(spark, small_dir, clean):
+    out = fresh("folds-")
+    got = training.cross_validate(spark, small_dir, epochs=8, output_dir=out)
+    text = lambda df: df.select("record_id", "churn")
+    assert got.count() == clean.count() and text(got).exceptAll(text(clean)).count() == 0
+    owner = got.join(clean.select("record_id", "subscriber_id"), "record_id")
+    assert owner.groupBy("subscriber_id").agg(F.countDistinct("fold").alias("n")).where("n > 1").count() == 0
+    report = {r["fold"]: r for r in spark.read.parquet(f"{out}/report").collect()}
+    assert set(report) == {1, 2, 3, 4, 5} and sum(r["n_rows"] for r in report.values()) == clean.count()
+    # The second fold's model, state included, is what the other folds' records alone give.
+    model = scoring.saved_model(spark, small_dir, f"{out}/fold-2")
+    others = clean.join(got.where("fold != 2").select("record_id"), "record_id", "left_semi")
+    train = training.source_split(others).where("split = 'train'")
+    low, high = train.agg(F.min("age"), F.max("age")).first()
+    assert model.state.scale["age"] == pytest.approx((low, high - low))
+    again = scoring.score_raw(clean, model.network, model.state).select("record_id", F.col("churn_probability").alias("p"))
+    apart = got.where("fold = 2").join(again, "record_id").where("abs(churn_probability - p) > 1e-12 OR p IS NULL")
+    assert apart.count() == 0
+
+
+def test_few_groups_fill_every_fold(spark):
+    rows = spark.range(60).selectExpr("id", "id % 6 AS owner")
+    dealt = deal_groups(rows, "owner", 5, seed=42)
+    assert {r["fold"] for r in dealt.collect()} == {1, 2, 3, 4, 5}
+    assert dealt.groupBy("owner").agg(F.countDistinct("fold").alias("n")).where("n > 1").count() == 0
+    assert deal_groups(rows.where("id < 0"), "owner", 5, seed=42).count() == 0
+
+
 def test_live_performance_counts_each_first_version_for_the_newest_model(spark, odd_dir):
     got = {r["model_id"]: r["n_rows"] for r in scoring.live_performance(spark, odd_dir).collect()}
     valid = {m.model_id for m in scoring.valid_models(spark, odd_dir)}
