@@ -57,8 +57,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150% of all words takes, with sources weighing 3, 1, 2 in turn."""
-    mix = mixing.mix(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+    """How many words of each document a mix of 150% of all words takes, with sources weighing 3, 1, 2 in turn.
+
+    Longer documents are more likely to be taken once more.
+    """
+    mix = mixing.mix(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, preference=mixing.longer_first())
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source has a target, in words. A document is expected to be taken
+Each source has a target, in words. On average a document is taken
 target / source size times: the whole part of that number is taken for certain,
-and the rest is the chance of one more copy. For that copy the documents of a
-source are ranked by their random odds divided by their inclusion odds, and
-taken in this order until the target is met; the last one is taken if this
-brings the source nearer to its target. Random numbers come from a hash of the
-seed and the id, so reruns agree.
+and the rest is left to chance, as one more copy. The chance of each document is in
+proportion to its preference, and at most 1; together they make up what the
+source still lacks. For that copy the documents of a source are ranked by their
+random odds divided by their inclusion odds, and taken in this order until the
+target is met; the last one is taken if this brings the source nearer to its
+target. Random numbers come from a hash of the seed and the id, so reruns agree.
 
 No source is ever sorted whole: ranks are dealt into narrow ranges, summed per
 range, and only the range in which the target is met is put in order.
@@ -54,6 +55,36 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_rep
     return fixed.select("source", "source_size", target.alias("target"))
 
 
+def inclusion_scales(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """(of, scale): the number per source that turns preferences into chances, min(1, scale * preference).
+
+    The chances times the sizes add up to the source's ``rest``. Documents reach a
+    chance of 1 in the order of their preference, so this is one running sum over the
+    words per preference. ``scale`` is null where all chances are 1.
+    """
+    words = sizes.groupBy("source", "preference").agg(F.sum("size").alias("words")).where("words > 0")
+    words = words.join(targets.select("of", "rest"), F.col("source").eqNullSafe(F.col("of")))
+    falling = Window.partitionBy("of").orderBy(F.col("preference").desc())
+    before, after = falling.rowsBetween(Window.unboundedPreceding, -1), falling.rowsBetween(0, Window.unboundedFollowing)
+    left = F.greatest(F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0)), F.lit(0.0))
+    scaled = words.withColumn("scale", left / F.sum(F.col("words") * F.col("preference")).over(after))
+    # The most preferred documents with a chance below 1 fix the scale of all after them.
+    is_open = F.col("scale") * F.col("preference") < 1
+    return scaled.groupBy("of").agg(F.max_by("scale", F.when(is_open, F.col("preference"))).alias("scale"))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join columns per source (``of``) to its rows; a large source does so in many tasks, each with its own copy."""
+    parts = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("own_part", (F.monotonically_increasing_id() % SPREAD).cast("int"))
+    return dealt.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("own_part") == F.col("part"))).drop("of", "part", "own_part")
+
+
+def longer_first(text_column: str = "text") -> Column:
+    """A preference that grows with the digits of a text's binary word count: another copy of a short text adds little."""
+    return F.length(F.bin(word_count(text_or_empty(text_column))))
+
+
 def _uniform(seed: int, *columns: str) -> Column:
     """A number between 0 and 1, both excluded, from a hash."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
@@ -72,40 +103,42 @@ def mix(
 ) -> DataFrame:
     """One row per document: id, source, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (words).
 
-    ``preference`` (positive) raises a document's odds of the extra copy against
-    others of its source; without it they are equal.
+    ``preference`` (positive) is what the chance of an extra copy is in proportion to,
+    among the documents of a source; without it all chances are equal. It counts to the
+    nearest eighth of a doubling, which keeps the number of different ones small.
     """
     spark = docs.sparkSession
     sizes = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).alias("source"),
         word_count(text_or_empty(text_column)).alias("size"),
-        (F.lit(1.0) if preference is None else preference).cast("double").alias("preference"),
+        (F.lit(1.0) if preference is None else F.pow(F.lit(2.0), F.round(F.log2(preference) * 8) / 8)).alias("preference"),
     )
     sizes = materialize(sizes, spark, "document-sizes")
     targets = source_targets(sizes, weights, share, max_repeats)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # Within rounding of the bound a source is taken whole.
     whole = F.floor(expected + 1e-9)
-    targets = targets.select(
-        F.col("source").alias("of"), "source_size", "target", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest")
-    )
-    # Random odds over inclusion odds. The source's common odds only scale all its ranks, so they
-    # are left out, and the rank is mapped back to between 0 and 1.
+    rest = F.col("target") - whole * F.col("source_size")
+    # Less than half a word is met best by taking nothing.
+    rest = F.when(rest >= 0.5, rest).otherwise(0.0)
+    targets = targets.select(F.col("source").alias("of"), "source_size", "target", whole.alias("whole"), rest.alias("rest"))
+    targets = materialize(targets, spark, "source-targets")
+    scales = inclusion_scales(sizes, targets).select(F.col("of").alias("scaled"), "scale")
+    ranked = _with_source(sizes, targets.select("of").join(scales, F.col("of").eqNullSafe(F.col("scaled")), "left").drop("scaled"))
+    chance = F.least(F.coalesce(F.col("scale") * F.col("preference"), F.lit(1.0)), F.lit(1.0))
+    # Random odds over inclusion odds, mapped back to between 0 and 1.
     u = _uniform(seed, "id", "size")
-    odds = u / (1 - u) / F.col("preference")
-    ranked = sizes.withColumn("rank", odds / (1 + odds)).withColumn("range", F.floor(F.col("rank") * RANGES))
+    odds = u / (1 - u) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
+    ranked = ranked.withColumn("rank", odds / (1 + odds)).withColumn("range", F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1)))
+    ranked = materialize(ranked.select("id", "source", "size", "rank", "range"), spark, "ranked-documents")
     ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0)))
     ranges = ranges.join(targets, F.col("source").eqNullSafe(F.col("of")))
     crossing = ranges.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
     last = crossing.select(F.col("source").alias("last_of"), F.col("range").alias("last_range"), F.col("before").alias("last_before"))
-    targets = targets.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left")
-    # A large source meets its target in many tasks: targets are repeated for each part of a source.
-    parts = targets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    placed = ranked.withColumn("of_part", (F.col("range") % SPREAD).cast("int"))
-    placed = placed.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("of_part") == F.col("part")))
+    placed = _with_source(ranked, targets.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").drop("last_of"))
     here = F.col("range") == F.col("last_range")
     decided = placed.where(~F.coalesce(here, F.lit(False))).withColumn("extra", (F.col("range") < F.coalesce("last_range", F.lit(0))).cast("bigint"))
     in_order = Window.partitionBy("source").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)

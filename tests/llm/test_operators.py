@@ -154,6 +154,17 @@ def test_mix_meets_targets_and_repeats_itself(spark, words):
     assert {r["doc_id"]: r["taken"] for r in rows} == {r["doc_id"]: r["taken"] for r in again}
 
 
+@pytest.mark.parametrize("share, short, long", [(0.5, 0.262, 0.524), (0.97, 0.67, 1.0)])
+def test_mix_takes_documents_as_often_as_intended(spark, share, short, long):
+    # Forty sources of 250 texts with 4 words and 250 with 40, whose preferences are 3 and 6.
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "concat('s', id div 500) AS source", "repeat('w ', if(id % 2 = 0, 4, 40)) AS text")
+    got = mixing.mix(rows, [1], share=share, preference=mixing.longer_first())
+    rates = {r["size"]: r["rate"] for r in got.groupBy("size").agg(F.avg("copies").alias("rate")).collect()}
+    assert rates == pytest.approx({4: short, 40: long}, abs=0.02)
+    missed = got.groupBy("source").agg(F.abs(F.sum("taken") - F.max("target")).alias("missed"))
+    assert missed.agg(F.max("missed")).first()[0] <= 20
+
+
 def test_packing_is_a_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
