@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    mix = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    """Repeat or leave out documents so that each source has its share of the words; longer ones are repeated first."""
+    mix = mixing.mix(docs, jobs.SOURCE_WEIGHTS, preference=mixing.longer_first()).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
     taken = docs.join(mix.withColumnRenamed("doc_id", "__taken"), F.col("doc_id").eqNullSafe(F.col("__taken")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*docs.columns)
 
