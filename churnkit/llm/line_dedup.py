@@ -95,15 +95,26 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 # -- suffix array ------------------------------------------------------------------------
-def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Join ``groups``, a stored row per key with its number of rows ``copies``, to the rows.
+
+    Groups with over a thousandth of all ``total`` rows, fewer than 1,000, are broadcast, so
+    their rows stay where they are; only the others are shuffled.
+    """
+    large = F.col("copies") > total / 1000
+    hot = F.broadcast(groups.where(large))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups.where(~large), keys))
+
+
+def _ranked(suffixes: DataFrame, keys: list[str], total: int) -> DataFrame:
     """(doc, no, rank) of suffixes whose ``keys`` occur more than once; ranks are in the order of the keys.
 
     Equal keys are counted before they are sorted, so a very common one is a
     single row of the sort.
     """
-    shared = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     order = materialize(shared.orderBy(*keys).withColumn("place", F.monotonically_increasing_id()), suffixes.sparkSession, "ranks")
-    return suffixes.join(order, keys).select("doc", "no", F.col("place").alias("rank"))
+    return _join_groups(suffixes, order, keys, total).select("doc", "no", F.col("place").alias("rank"))
 
 
 def suffix_ranks(lines: DataFrame, max_lines: int) -> DataFrame:
@@ -112,13 +123,13 @@ def suffix_ranks(lines: DataFrame, max_lines: int) -> DataFrame:
     ``max_lines`` is the longest prefix that the ranks have to tell apart.
     """
     spark = lines.sparkSession
-    ranks = materialize(_ranked(lines, ["high", "low"]), spark, "suffixes")
+    ranks = materialize(_ranked(lines, ["high", "low"], lines.count()), spark, "suffixes")
     levels = [ranks.withColumn("level", F.lit(0))]
     level = 1
     while 1 << level <= max_lines:
         half = 1 << (level - 1)
         after = ranks.select("doc", (F.col("no") - half).alias("no"), F.col("rank").alias("next"))
-        ranks = materialize(_ranked(ranks.join(after, ["doc", "no"]), ["rank", "next"]), spark, "suffixes")
+        ranks = materialize(_ranked(ranks.join(after, ["doc", "no"]), ["rank", "next"], ranks.count()), spark, "suffixes")
         if not ranks.take(1):
             break
         levels.append(ranks.withColumn("level", F.lit(level)))
@@ -143,8 +154,9 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     found = materialize(found.select("id", "doc", "no", "n", "first", "last"), lines.sparkSession, "runs")
     interval = ["n", "first", "last"]
     place = F.struct(F.col("id").isNull(), F.col("id"), F.col("doc"), F.col("no"))
-    copies = found.groupBy(*interval).agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    late = found.join(copies, interval).where(place > F.col("original"))
+    copies = found.groupBy(*interval).agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = materialize(copies, lines.sparkSession, "repeated-runs")
+    late = _join_groups(found, copies, interval, found.count()).where(place > F.col("original"))
     return late.select("doc", F.explode(F.sequence("no", F.col("no") + F.col("n") - 1)).alias("no")).groupBy("doc").agg(F.collect_set("no").alias("lines"))
 
 
