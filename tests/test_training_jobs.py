@@ -14,7 +14,7 @@ from churnkit.functions.network import cross_entropy, forward, gradient_sums, he
 from churnkit.operators.features import apply_state, load_state
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels
 from churnkit.operators.split import deal_groups
-from churnkit.operators.training import ModelRun, Trainer
+from churnkit.operators.training import ModelRun, Trainer, sharded
 from churnkit.plans import exports, features, scoring, splits, training
 from churnkit.sources import tables
 
@@ -120,6 +120,26 @@ def test_he_start_has_the_right_spread_and_zero_biases():
     assert all((b == 0).all() for b in net.biases)
 
 
+def test_epochs_take_one_small_job_each_and_end_at_the_stop(spark):
+    """Four shards lie in four partitions, and the model kept is that of the epoch that stopped the run."""
+    rows = spark.range(400).select(F.col("id").alias("record_id"), (F.rand(1) > 0.7).cast("double").alias("churn"), F.rand(2).alias("a"))
+    data = sharded(rows, "record_id", 4, 42)
+    assert data.select(F.spark_partition_id().alias("p"), "shard").distinct().groupBy("p").count().where("count = 1").count() == 4
+    new = lambda name, **options: ModelRun(name, he_initialised([1, 3, 1], 1), **options)
+    runs = [new("stopped", patience=None, target_loss=10.0), new("short", epochs=1), new("whole", epochs=1, batch_size=None)]
+    spark.sparkContext.setJobGroup("epochs", "counted")
+    Trainer(spark, data, ["a"], "churn", "record_id", runs, held=rows, checkpoint_every=7).fit()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("epochs"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 9  # seven epochs, one measurement
+    assert [r.stop_epoch for r in runs] == [1, 1, 1] and all(len(r.history) == 1 for r in runs)
+    assert np.array_equal(runs[0].final.flat(), runs[1].final.flat())
+    table = rows.toPandas()
+    x, y = table[["a"]].to_numpy(), table["churn"].to_numpy()
+    start = new("start").net
+    assert np.allclose(runs[2].final.flat(), start.flat() - 0.01 * gradient_sums(start, x, y) / len(y))
+
+
 def test_training_stops_at_the_target_loss():
     trainer = Trainer.__new__(Trainer)
     run = ModelRun("m", he_initialised([1, 1], 1), epochs=100, patience=None, target_loss=0.3)
