@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.functions import ship_by_value
 from churnkit.functions.columns import cross_entropy
-from churnkit.sources.workspace import materialize
 
 
 def _scored(df: DataFrame, label: str, p: str) -> DataFrame:
@@ -65,25 +68,42 @@ def evaluation(df: DataFrame, group: list[str], label: str = "churn", p: str = "
     return _scored(df, label, p).groupBy(*group).agg(*metric_aggregates(label, p, cls))
 
 
+def _ranked_part(group: list[str]):
+    """Build the mapInPandas function that sums up a part's sorted counts.
+
+    Per group: the least probability, churned and stayed rows, and the pairs within the part that are ranked rightly.
+    """
+
+    def run(batches):
+        found: dict = {}
+        for pdf in batches:
+            for key, rows in pdf.groupby(group, sort=False, dropna=False):
+                low, churn, stay, right = found.get(key, (rows["_p"].iloc[0], 0, 0, 0.0))
+                c, s = rows["_churn"].to_numpy(), rows["_stay"].to_numpy()
+                right += float((c * (stay + s.cumsum() - s / 2)).sum())
+                found[key] = low, churn + int(c.sum()), stay + int(s.sum()), right
+        yield pd.DataFrame([(*key, *sums) for key, sums in found.items()], columns=[*group, "_low", "_churn", "_stay", "_right"])
+
+    return run
+
+
 def ranking_quality(df: DataFrame, group: list[str], label: str = "churn", p: str = "churn_probability") -> DataFrame:
     """Per group: n_churn, n_stay and auc, the share of (churned, stayed) pairs ranked rightly, ties counting half.
 
     No pair is formed and no group is sorted in one task. Rows are first counted per
-    distinct probability; those counts are range-partitioned, and each part only
-    needs the number of stayed rows in the parts below it.
+    distinct probability; those counts are range-partitioned and sorted, and each
+    part is summed up in one pass. Of the parts below it, a part only needs the
+    number of stayed rows.
     """
+    ship_by_value(sys.modules[__name__])
     y = F.col(label)
     counts = _scored(df, label, p).groupBy(*group, F.col(p).alias("_p")).agg(F.count_if(y == 1).alias("_churn"), F.count_if(y == 0).alias("_stay"))
-    parts = counts.repartitionByRange(*group, "_p").withColumn("_part", F.spark_partition_id())
-    parts = materialize(parts, df.sparkSession, "ranked-probabilities")
-    earlier = Window.partitionBy(*group).orderBy("_part")
-    below = parts.groupBy(*group, "_part").agg(F.sum("_stay").alias("_in_part"))
-    below = below.select(*group, "_part", (F.sum("_in_part").over(earlier) - F.col("_in_part")).alias("_below"))
-    upto = F.sum("_stay").over(Window.partitionBy(*group, "_part").orderBy("_p"))
-    ranked = parts.withColumn("_upto", upto).join(below, [*group, "_part"])
-    lower = F.col("_below") + F.col("_upto") - F.col("_stay") / 2
-    totals = ranked.groupBy(*group).agg(
-        F.sum("_churn").alias("n_churn"), F.sum("_stay").alias("n_stay"), F.sum(F.col("_churn") * lower).alias("_right")
+    keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.select(*group).schema)
+    ranked = counts.repartitionByRange(*group, "_p").sortWithinPartitions(*group, "_p")
+    parts = ranked.mapInPandas(_ranked_part(group), f"{keys}, _low double, _churn bigint, _stay bigint, _right double")
+    below = F.sum("_stay").over(Window.partitionBy(*group).orderBy("_low")) - F.col("_stay")
+    totals = parts.withColumn("_below", below).groupBy(*group).agg(
+        F.sum("_churn").alias("n_churn"), F.sum("_stay").alias("n_stay"), F.sum(F.col("_right") + F.col("_churn").cast("double") * F.col("_below")).alias("_right")
     )
     pairs = F.col("n_churn").cast("double") * F.col("n_stay")
     return totals.select(*group, "n_churn", "n_stay", F.when(pairs > 0, F.col("_right") / pairs).alias("auc"))
