@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit import schema as S
-from churnkit.functions.network import cross_entropy, forward, gradient_sums, he_initialised
+from churnkit.functions.network import cross_entropy, forward, gradient_sums, he_initialised, sgd_epoch
+from churnkit.operators import training as TR
 from churnkit.operators.features import apply_state, load_state
 from churnkit.operators.records import clean_records, current_records, labelled, merge_late_labels
 from churnkit.operators.split import deal_groups
@@ -140,6 +141,29 @@ def test_epochs_take_one_small_job_each_and_end_at_the_stop(spark):
     assert np.allclose(runs[2].final.flat(), start.flat() - 0.01 * gradient_sums(start, x, y) / len(y))
 
 
+def test_every_train_row_is_learned_from_in_few_jobs(spark, monkeypatch):
+    """Shards grow in number, not in size; 50 epochs take two training jobs and two measurements."""
+    monkeypatch.setattr(TR, "SHARD_ROWS", 300)
+    state = type("State", (), {"features": lambda self: ["a"]})()
+    rows = spark.range(3000).select(F.col("id").alias("record_id"), (F.rand(1) > 0.7).cast("int").alias("churn"), F.when(F.col("id") % 3 == 0, "val").otherwise("train").alias("split"), F.rand(2).alias("a"))
+    data = training.training_table(spark, rows, state, "val", 42)
+    assert data.train.count() == 2000 and data.train.select("shard").distinct().count() == 7
+    run = ModelRun("m", he_initialised([1, 3, 1], 1), epochs=50)
+    spark.sparkContext.setJobGroup("rounds", "counted")
+    Trainer(spark, data.train, data.features, "churn", "record_id", [run], held=data.held).fit()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 4 and run.stop_epoch == len(run.history) == 50
+
+
+def test_lanes_are_the_mean_of_separate_descents():
+    rng = np.random.default_rng(3)
+    x, y, order = rng.random((103, 2)), (rng.random(103) > 0.6).astype(float), rng.permutation(103)
+    net = he_initialised([2, 3, 1], 1)
+    parts = [(len(order[lane::4]), sgd_epoch(net, x, y, order[lane::4], 8, 0.1).flat()) for lane in range(4)]
+    assert np.allclose(sgd_epoch(net, x, y, order, 8, 0.1, lanes=4).flat(), sum(n * flat for n, flat in parts) / 103, atol=1e-12)
+
+
 def test_training_stops_at_the_target_loss():
     trainer = Trainer.__new__(Trainer)
     run = ModelRun("m", he_initialised([1, 1], 1), epochs=100, patience=None, target_loss=0.3)
