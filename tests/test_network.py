@@ -44,6 +44,12 @@ def test_all_zero_weights_give_one_half_and_class_zero():
     assert _mean_loss(net, np.ones((2, 5)), np.array([0.0, 1.0])) == pytest.approx(math.log(2))
 
 
+def test_equal_rows_get_equal_results_in_any_batch():
+    x, net = np.random.default_rng(0).random((1500, 12)), he_initialised([12, 32, 16, 8, 1], 1)
+    whole = forward(net, x)
+    assert all(np.array_equal(forward(net, x[700 : 700 + n]), whole[700 : 700 + n]) for n in range(1, 700, 6))
+
+
 def test_clipped_loss_of_a_certain_mistake():
     assert float(cross_entropy(np.array([1.0]), np.array([0.0]))[0]) == pytest.approx(34.538776, abs=1e-6)
 
