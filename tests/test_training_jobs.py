@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -156,6 +157,31 @@ def test_every_train_row_is_learned_from_in_few_jobs(spark, monkeypatch):
     assert jobs <= 4 and run.stop_epoch == len(run.history) == 50
 
 
+def test_the_next_epochs_are_trained_while_the_last_are_measured(spark):
+    begun, seen = [], []
+
+    class Watched(Trainer):
+        def _train(self, shards, runs, first, last):
+            begun.append(first)
+            return super()._train(shards, runs, first, last)
+
+        def _measured(self, train, held):
+            until = time.monotonic() + 10
+            while len(begun) < min(len(seen) + 2, 3) and time.monotonic() < until:
+                time.sleep(0.01)
+            seen.append(list(begun))
+            return super()._measured(train, held)
+
+    rows = spark.range(400).select(F.col("id").alias("record_id"), (F.rand(1) > 0.7).cast("double").alias("churn"), F.rand(2).alias("a"))
+    run = ModelRun("m", he_initialised([1, 3, 1], 1), epochs=6)
+    Watched(spark, sharded(rows, "record_id", 4, 42), ["a"], "churn", "record_id", [run], held=rows, checkpoint_every=2).fit()
+    assert seen == [[1, 3], [1, 3, 5], [1, 3, 5]] and [h["epoch"] for h in run.history] == [1, 2, 3, 4, 5, 6]
+
+
+def test_medium_tables_have_more_and_smaller_shards():
+    assert [TR.shard_count(n) for n in (100, 79_000, 120_000, 200_000, 400_000, 1_000_000)] == [4, 4, 6, 8, 8, 20]
+
+
 def test_lanes_are_the_mean_of_separate_descents():
     rng = np.random.default_rng(3)
     x, y, order = rng.random((103, 2)), (rng.random(103) > 0.6).astype(float), rng.permutation(103)
