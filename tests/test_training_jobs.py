@@ -178,6 +178,23 @@ def test_the_next_epochs_are_trained_while_the_last_are_measured(spark):
     assert seen == [[1, 3], [1, 3, 5], [1, 3, 5]] and [h["epoch"] for h in run.history] == [1, 2, 3, 4, 5, 6]
 
 
+def test_rows_are_read_once_however_often_they_are_measured(spark):
+    """Six epochs are measured in three jobs."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(400).select(F.col("id").alias("record_id"), (F.rand(1) > 0.7).cast("double").alias("churn"), F.rand(2).alias("a"))
+    run = ModelRun("m", he_initialised([1, 3, 1], 1), epochs=6)
+    Trainer(spark, sharded(rows, "record_id", 4, 42), ["a"], "churn", "record_id", [run], held=rows.mapInArrow(counted, rows.schema), checkpoint_every=2).fit()
+    assert read.value == 400
+    table = rows.toPandas()
+    assert run.history[-1]["val_loss"] == pytest.approx(cross_entropy(table["churn"].to_numpy(), forward(run.final, table[["a"]].to_numpy())).mean())
+
+
 def test_medium_tables_have_more_and_smaller_shards():
     assert [TR.shard_count(n) for n in (100, 79_000, 120_000, 200_000, 400_000, 1_000_000)] == [4, 4, 6, 8, 8, 20]
 
